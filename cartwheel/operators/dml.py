@@ -36,7 +36,8 @@ def delete_rows(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
     Null keys in ``table`` never match and are kept.
     """
-    return table.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    kept = table.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    return kept.select(*table.columns)
 
 
 def cascade_delete(parent: DataFrame, child: DataFrame, keys: DataFrame,
