@@ -197,3 +197,174 @@ def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return (active.join(sizes, "cohort_week")
             .select("cohort_week", "week_offset", "cohort_size", "active_users",
                     ratio("active_users", "cohort_size").alias("retention")))
+
+
+# Reference SQL (DuckDB dialect, session time zone UTC) stating what the
+# reports above return, over views named like the raw tables. Tests compare
+# each report with its statement. The approximate reports have none: their
+# results are checked against error bounds instead.
+
+EVENTS_DEDUPE_SQL = """
+SELECT event_id, user_id, event_type, product_id, timestamp, session_id, device, referrer,
+       arrival_ts,
+       CASE WHEN regexp_full_match(timestamp,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
+            THEN TRY_CAST(timestamp || '+00' AS TIMESTAMPTZ) END AS event_time
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY event_id
+    ORDER BY arrival_ts, user_id NULLS FIRST, event_type NULLS FIRST, product_id NULLS FIRST,
+             timestamp NULLS FIRST, session_id NULLS FIRST, device NULLS FIRST,
+             referrer NULLS FIRST) AS rn
+  FROM click_events WHERE event_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+_TIMED_SQL = f"SELECT * FROM ({EVENTS_DEDUPE_SQL}) WHERE event_time IS NOT NULL"
+_SIGNED_IN_SQL = f"SELECT * FROM ({_TIMED_SQL}) WHERE user_id IS NOT NULL"
+
+EVENT_REJECTS_SQL = f"""
+SELECT event_id, user_id, event_type, product_id, timestamp, session_id, device, referrer,
+       arrival_ts, 'null_event_id' AS reason
+FROM click_events WHERE event_id IS NULL
+UNION ALL
+SELECT event_id, user_id, event_type, product_id, timestamp, session_id, device, referrer,
+       arrival_ts, 'bad_time' AS reason
+FROM ({EVENTS_DEDUPE_SQL}) WHERE event_time IS NULL
+"""
+
+SESSIONS_SQL = f"""
+SELECT user_id, session_id, date_trunc('hour', event_time) AS session_hour, device, referrer,
+       count(*) AS event_count,
+       count(*) FILTER (WHERE event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS add_to_carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       count(*) FILTER (WHERE event_type = 'view') AS views
+FROM ({_TIMED_SQL})
+GROUP BY user_id, session_id, date_trunc('hour', event_time), device, referrer
+"""
+
+
+def _funnel_sql(sessions: str, by: str) -> str:
+    return f"""
+SELECT {by}, count(DISTINCT session_id) AS sessions,
+       CAST(sum(views) AS BIGINT) AS views, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CAST(sum(add_to_carts) AS BIGINT) AS add_to_carts,
+       CAST(sum(purchases) AS BIGINT) AS purchases,
+       CAST(sum(clicks) AS DOUBLE) / nullif(sum(views), 0) AS click_rate,
+       CAST(sum(add_to_carts) AS DOUBLE) / nullif(sum(clicks), 0) AS cart_rate,
+       CAST(sum(purchases) AS DOUBLE) / nullif(sum(add_to_carts), 0) AS purchase_rate,
+       CAST(sum(purchases) AS DOUBLE) / nullif(sum(views), 0) AS conversion_rate
+FROM ({sessions}) GROUP BY {by}
+"""
+
+
+CONVERSION_FUNNEL_SQL = _funnel_sql(SESSIONS_SQL, "referrer")
+FUNNEL_BY_DEVICE_SQL = _funnel_sql(SESSIONS_SQL, "device")
+
+
+def _funnel_by_user_status_sql() -> str:
+    from cartwheel.plans.users import CURRENT_USERS_SQL
+    joined = (f"SELECT s.*, u.status AS user_status FROM ({SESSIONS_SQL}) s "
+              f"LEFT JOIN ({CURRENT_USERS_SQL}) u ON s.user_id = u.user_id")
+    return _funnel_sql(joined, "user_status")
+
+
+FUNNEL_BY_USER_STATUS_SQL = _funnel_by_user_status_sql()
+
+INACTIVITY_SESSIONS_SQL = f"""
+WITH e AS ({_SIGNED_IN_SQL}),
+g AS (
+  SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                   OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000
+                 THEN 1 ELSE 0 END AS s
+  FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_time, event_id)
+),
+v AS (
+  SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY event_time, event_id
+                         ROWS UNBOUNDED PRECEDING) AS vid
+  FROM g
+)
+SELECT user_id, min(event_time) AS visit_start, max(event_time) AS visit_end,
+       count(*) AS events, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       count(DISTINCT session_id) AS sessions
+FROM v GROUP BY user_id, vid
+"""
+
+HOURLY_EVENT_COUNTS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS event_hour, event_type, count(*) AS events,
+       count(DISTINCT user_id) AS users
+FROM ({_TIMED_SQL}) GROUP BY 1, 2
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+WITH l AS (SELECT CAST(event_time AS DATE) AS event_date,
+                  (epoch_us(arrival_ts) - epoch_us(event_time)) / 1000000.0 AS s
+           FROM ({_TIMED_SQL}))
+SELECT event_date, count(*) AS events, count(*) FILTER (WHERE s > 300) AS late_events,
+       count(*) FILTER (WHERE s > 3600) AS very_late_events, max(s) AS max_lateness_s,
+       CAST(count(*) FILTER (WHERE s > 300) AS DOUBLE) / count(*) AS late_share
+FROM l GROUP BY event_date
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = f"""
+WITH r AS (SELECT CAST(arrival_ts AS DATE) AS d, count(*) AS rows,
+                  count(*) FILTER (WHERE event_id IS NULL) AS null_id_rows
+           FROM click_events GROUP BY 1),
+f AS (SELECT CAST(arrival_ts AS DATE) AS d, count(*) AS first_copies
+      FROM ({EVENTS_DEDUPE_SQL}) GROUP BY 1)
+SELECT r.d AS arrival_date, rows, null_id_rows, coalesce(first_copies, 0) AS first_copies,
+       rows - null_id_rows - coalesce(first_copies, 0) AS repeats,
+       CAST(rows - null_id_rows - coalesce(first_copies, 0) AS DOUBLE)
+         / nullif(rows - null_id_rows, 0) AS duplicate_rate
+FROM r LEFT JOIN f ON r.d = f.d
+"""
+
+_PRODUCT_COUNTS_SQL = f"""
+SELECT product_id,
+       count(*) FILTER (WHERE event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS add_to_carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       max(event_time) FILTER (WHERE event_type = 'view') AS last_view_time
+FROM ({_TIMED_SQL}) WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+PRODUCT_FUNNEL_SQL = f"""
+SELECT c.product_id, p.name, p.category, c.views, c.clicks, c.add_to_carts, c.purchases,
+       CAST(c.purchases AS DOUBLE) / nullif(c.views, 0) AS view_to_purchase
+FROM ({_PRODUCT_COUNTS_SQL}) c LEFT JOIN products p ON c.product_id = p.product_id
+"""
+
+OUT_OF_STOCK_VIEWS_SQL = f"""
+SELECT p.product_id, p.name, p.category, c.views, c.add_to_carts, c.last_view_time
+FROM products p JOIN ({_PRODUCT_COUNTS_SQL}) c ON p.product_id = c.product_id
+WHERE p.stock = 0 AND (c.views > 0 OR c.add_to_carts > 0)
+"""
+
+TOP_VIEWED_PRODUCTS_SQL = f"""
+WITH d AS (SELECT CAST(event_time AS DATE) AS view_date, product_id, count(*) AS views
+           FROM ({_TIMED_SQL}) WHERE event_type = 'view' AND product_id IS NOT NULL GROUP BY 1, 2)
+SELECT view_date, rank, product_id, views FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY view_date ORDER BY views DESC, product_id)
+                 AS INTEGER) AS rank FROM d)
+WHERE rank <= 10
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(event_time AS DATE) AS activity_date, count(DISTINCT user_id) AS active_users,
+       count(*) AS events, count(DISTINCT session_id) AS sessions
+FROM ({_SIGNED_IN_SQL}) GROUP BY 1
+"""
+
+WEEKLY_RETENTION_COHORTS_SQL = f"""
+WITH uw AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_time) AS DATE) AS week
+            FROM ({_SIGNED_IN_SQL})),
+c AS (SELECT user_id, min(week) AS cohort_week FROM uw GROUP BY user_id),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, CAST((uw.week - c.cohort_week) / 7 AS INTEGER) AS week_offset,
+       s.cohort_size, count(*) AS active_users,
+       CAST(count(*) AS DOUBLE) / s.cohort_size AS retention
+FROM uw JOIN c USING (user_id) JOIN s USING (cohort_week)
+GROUP BY c.cohort_week, uw.week, s.cohort_size
+"""

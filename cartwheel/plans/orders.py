@@ -12,6 +12,7 @@ from cartwheel.operators.asof import asof_join
 from cartwheel.operators.changes import distinct_changes, latest_by_key
 from cartwheel.operators.quality import FACT_ORDERS_RULES, check_quality
 from cartwheel.plans.base import Curated
+from cartwheel.plans.users import CURRENT_USERS_SQL, USER_HISTORY_SQL
 from cartwheel.schemas import ORDER_COLUMNS
 
 # Statuses an order can have.
@@ -270,3 +271,232 @@ def fact_orders_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Rules of the fact table's ruleset that failed; no rows means the gate passes."""
     return quality_report(spark, root).where(~F.col("passed"))
 
+
+
+# Reference SQL (DuckDB dialect, session time zone UTC) stating what the
+# reports above return, over views named like the raw tables. Tests compare
+# each report with its statement.
+
+def _money_sql(text: str) -> str:
+    clean = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({clean}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN TRY_CAST({clean} AS DECIMAL(10,2)) END")
+
+
+ORDER_LOG_SQL = """
+SELECT 'I' AS op, order_id, user_id, order_date, total_amount, order_status,
+       CAST(0 AS BIGINT) AS change_seq, TIMESTAMPTZ '2026-05-01 00:00:00+00' AS change_ts
+FROM order_snapshot
+UNION ALL
+SELECT DISTINCT ON (change_seq) op, order_id, user_id, order_date, total_amount, order_status,
+       change_seq, change_ts
+FROM order_changes
+"""
+
+LATEST_ORDERS_SQL = f"""
+SELECT order_id, user_id, order_date, total_amount, order_status, change_seq, change_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY change_seq DESC) AS rn
+      FROM ({ORDER_LOG_SQL}))
+WHERE rn = 1 AND op <> 'D'
+"""
+
+_LATEST_KEEPING_DELETES_SQL = f"""
+SELECT order_id, user_id, order_date, total_amount, order_status, change_seq, change_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY change_seq DESC) AS rn
+      FROM ({ORDER_LOG_SQL}) WHERE op <> 'D')
+WHERE rn = 1
+"""
+
+
+def _fact_sql(latest: str) -> str:
+    return f"""
+SELECT o.order_id, o.user_id, o.order_date, {_money_sql('o.total_amount')} AS total_amount,
+       o.order_status, u.name AS user_name, u.email AS user_email, u.status AS user_status
+FROM ({latest}) o LEFT JOIN ({CURRENT_USERS_SQL}) u ON o.user_id = u.user_id
+"""
+
+
+FACT_ORDERS_SQL = _fact_sql(LATEST_ORDERS_SQL)
+FACT_ORDERS_IGNORING_DELETES_SQL = _fact_sql(_LATEST_KEEPING_DELETES_SQL)
+_COMPLETED_SQL = f"SELECT * FROM ({FACT_ORDERS_SQL}) WHERE order_status = 'completed'"
+
+ORDER_STATUS_SUMMARY_SQL = f"""
+SELECT order_status, count(*) AS count,
+       CAST(round(sum(total_amount) / count(total_amount), 2) AS DECIMAL(14,2)) AS avg_value
+FROM ({FACT_ORDERS_SQL}) GROUP BY order_status
+ORDER BY count DESC, order_status ASC NULLS LAST
+"""
+
+STAGE_COUNTS_SQL = f"""
+SELECT 'order_load' AS stage, count(*) AS rows FROM order_snapshot
+UNION ALL SELECT 'order_changes', count(*) FROM order_changes
+UNION ALL SELECT 'latest_orders', count(*) FROM ({LATEST_ORDERS_SQL})
+UNION ALL SELECT 'current_users', count(*) FROM ({CURRENT_USERS_SQL})
+UNION ALL SELECT 'fact_orders', count(*) FROM ({FACT_ORDERS_SQL})
+UNION ALL SELECT 'fact_orders_with_user', count(*) FROM ({FACT_ORDERS_SQL}) f
+  WHERE f.user_id IN (SELECT user_id FROM ({CURRENT_USERS_SQL}))
+"""
+
+ORDER_DELETE_SQL = """
+SELECT order_id, user_id, order_date, total_amount, order_status FROM order_snapshot
+WHERE order_id IS NULL
+   OR order_id NOT IN (SELECT order_id FROM order_changes WHERE op = 'D' AND order_id IS NOT NULL)
+"""
+
+CANCELLED_ORDER_PICK_SQL = """
+SELECT order_id, CAST(row_number() OVER (ORDER BY order_id) AS INTEGER) AS pick_rank
+FROM order_snapshot WHERE order_status = 'cancelled' ORDER BY order_id LIMIT 50
+"""
+
+ORDER_ITEMS_CASCADE_DELETE_SQL = f"""
+WITH deleted AS (
+  SELECT order_id FROM (
+    SELECT order_id, op, row_number() OVER (PARTITION BY order_id ORDER BY change_seq DESC) AS rn
+    FROM ({ORDER_LOG_SQL})) WHERE rn = 1 AND op = 'D'
+)
+SELECT * FROM order_items
+WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM deleted)
+"""
+
+ORDER_CHANGES_VALIDATE_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (change_seq) * FROM order_changes)
+SELECT change_seq, 'bad_op' AS reason, order_id, op FROM c
+WHERE op IS NULL OR op NOT IN ('I', 'U', 'D')
+UNION ALL
+SELECT change_seq, 'bad_amount', order_id, op FROM c
+WHERE op IN ('I', 'U') AND ({_money_sql('total_amount')}) IS NULL
+UNION ALL
+SELECT change_seq, 'bad_status', order_id, op FROM c
+WHERE op IN ('I', 'U')
+  AND (order_status IS NULL OR order_status NOT IN ('pending', 'completed', 'cancelled'))
+UNION ALL
+SELECT change_seq, 'missing_user', order_id, op FROM c WHERE op IN ('I', 'U') AND user_id IS NULL
+"""
+
+DAILY_REVENUE_SQL = f"""
+SELECT CAST(order_date AS DATE) AS order_day, count(*) AS orders,
+       count(DISTINCT user_id) AS customers,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(total_amount) AS DOUBLE) / nullif(count(total_amount), 0) AS avg_order_value
+FROM ({_COMPLETED_SQL}) WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+REVENUE_BY_USER_STATUS_SQL = f"""
+SELECT user_status, count(*) AS orders, count(DISTINCT user_id) AS users,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM ({_COMPLETED_SQL}) GROUP BY user_status
+"""
+
+ORDERS_USER_AT_ORDER_TIME_SQL = f"""
+WITH f AS ({FACT_ORDERS_SQL}), h AS ({USER_HISTORY_SQL}),
+firsts AS (
+  SELECT user_id, status FROM (
+    SELECT user_id, status, row_number() OVER (
+      PARTITION BY user_id ORDER BY effective_date, expiration_date NULLS LAST) AS rn FROM h)
+  WHERE rn = 1
+),
+starts AS (SELECT user_id, min(effective_date) AS first_eff FROM h GROUP BY user_id),
+valid AS (
+  SELECT f.order_id, h.status FROM f JOIN h ON f.user_id = h.user_id
+   AND h.effective_date <= f.order_date
+   AND (h.expiration_date IS NULL OR h.expiration_date > f.order_date)
+)
+SELECT f.order_id, f.user_id, f.order_date, f.order_status, f.total_amount,
+       CASE WHEN f.user_id IS NULL OR f.order_date IS NULL THEN NULL
+            WHEN v.order_id IS NOT NULL THEN v.status
+            WHEN f.order_date < s.first_eff THEN fi.status END AS status_at_order,
+       f.user_status AS current_status
+FROM f LEFT JOIN valid v ON f.order_id = v.order_id
+LEFT JOIN starts s ON f.user_id = s.user_id
+LEFT JOIN firsts fi ON f.user_id = fi.user_id
+"""
+
+USER_ORDER_VALUE_SQL = f"""
+SELECT user_id, count(*) AS orders,
+       count(*) FILTER (WHERE order_status = 'completed') AS completed_orders,
+       CAST(sum(total_amount) FILTER (WHERE order_status = 'completed') AS DECIMAL(20,2))
+         AS completed_revenue,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       max(user_status) AS user_status
+FROM ({FACT_ORDERS_SQL}) WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+TOP_USERS_BY_REVENUE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY completed_revenue DESC, user_id) AS INTEGER) AS rank,
+       user_id, completed_revenue, completed_orders, user_status
+FROM ({USER_ORDER_VALUE_SQL}) WHERE completed_revenue IS NOT NULL
+ORDER BY completed_revenue DESC, user_id LIMIT 100
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH b AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, user_id, count(*) AS n
+  FROM ({_COMPLETED_SQL}) WHERE user_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT month, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_rate
+FROM b GROUP BY month
+"""
+
+ORDER_COMPLETION_LATENCY_SQL = f"""
+WITH log AS ({ORDER_LOG_SQL}),
+p AS (SELECT order_id, min(change_seq) AS pseq FROM log
+      WHERE op IN ('I', 'U') AND order_status = 'pending' GROUP BY order_id),
+c AS (
+  SELECT order_id, change_ts, order_date FROM (
+    SELECT l.*, row_number() OVER (PARTITION BY l.order_id ORDER BY l.change_seq) AS rn
+    FROM log l JOIN p ON l.order_id = p.order_id
+    WHERE l.op = 'U' AND l.order_status = 'completed' AND l.change_seq > p.pseq)
+  WHERE rn = 1 AND order_date IS NOT NULL
+)
+SELECT CAST(change_ts AS DATE) AS completion_date, count(*) AS orders,
+       avg((epoch_us(change_ts) - epoch_us(order_date)) / 3600000000.0) AS avg_latency_hours,
+       max((epoch_us(change_ts) - epoch_us(order_date)) / 3600000000.0) AS max_latency_hours
+FROM c GROUP BY 1
+"""
+
+CATEGORY_REVENUE_SQL = f"""
+SELECT p.category, count(DISTINCT i.order_id) AS orders, CAST(sum(i.quantity) AS BIGINT) AS units,
+       CAST(sum(i.quantity * i.price_at_time) AS DECIMAL(22,2)) AS line_revenue
+FROM order_items i LEFT JOIN products p ON i.product_id = p.product_id
+WHERE i.order_id IN (SELECT order_id FROM ({_COMPLETED_SQL}))
+GROUP BY p.category
+"""
+
+ORPHAN_ORDERS_SQL = f"""
+WITH u AS (SELECT user_id, bool_or(expiration_date IS NULL) AS has_open
+           FROM ({USER_HISTORY_SQL}) GROUP BY user_id)
+SELECT f.order_id, f.user_id,
+       CASE WHEN f.user_id IS NULL THEN 'null_user' WHEN u.user_id IS NULL THEN 'unknown_user'
+            ELSE 'deleted_user' END AS reason
+FROM ({FACT_ORDERS_SQL}) f LEFT JOIN u ON f.user_id = u.user_id
+WHERE f.user_id IS NULL OR u.user_id IS NULL OR NOT u.has_open
+"""
+
+ORPHAN_ORDER_ITEMS_SQL = """
+WITH k AS (SELECT order_id FROM order_snapshot
+           UNION SELECT order_id FROM order_changes WHERE op = 'I')
+SELECT item_id, 'unknown_order' AS reason, order_id, product_id FROM order_items
+WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM k WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT item_id, 'unknown_product', order_id, product_id FROM order_items
+WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products)
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH f AS ({FACT_ORDERS_SQL}),
+k AS (SELECT order_id, count(*) AS n FROM f WHERE order_id IS NOT NULL GROUP BY order_id),
+r AS (
+  SELECT 'completeness' AS rule, 'order_id' AS "column",
+         CAST(count(order_id) AS DOUBLE) / nullif(count(*), 0) AS observed FROM f
+  UNION ALL SELECT 'completeness', 'user_id', CAST(count(user_id) AS DOUBLE) / nullif(count(*), 0) FROM f
+  UNION ALL SELECT 'completeness', 'total_amount',
+         CAST(count(total_amount) AS DOUBLE) / nullif(count(*), 0) FROM f
+  UNION ALL SELECT 'uniqueness', 'order_id',
+         CAST(count(*) FILTER (WHERE n = 1) AS DOUBLE) / nullif(sum(n), 0) FROM k
+  UNION ALL SELECT 'row_count', NULL, CAST(count(*) AS DOUBLE) FROM f
+)
+SELECT rule, "column", observed, coalesce(observed >= 1.0, false) AS passed FROM r
+"""
+
+FACT_ORDERS_QUALITY_GATE_SQL = f"SELECT * FROM ({QUALITY_REPORT_SQL}) WHERE NOT passed"

@@ -182,3 +182,171 @@ def daily_status_counts(spark: SparkSession, root: str,
             .select(F.explode(days).alias("day"), "status")
             .groupBy("day", "status")
             .agg(F.count(F.lit(1)).alias("users")))
+
+
+# Reference SQL (DuckDB dialect, session time zone UTC) stating what the
+# reports above return, over views named like the raw tables. Tests compare
+# each report with its statement.
+
+USER_LOG_SQL = """
+SELECT 'I' AS op, user_id, name, email, address, created_at, status,
+       CAST(0 AS BIGINT) AS change_seq, TIMESTAMPTZ '2026-05-01 00:00:00+00' AS change_ts
+FROM user_snapshot
+UNION ALL
+SELECT DISTINCT ON (change_seq) op, user_id, name, email, address, created_at, status,
+       change_seq, change_ts
+FROM user_changes
+"""
+
+USER_HISTORY_SQL = f"""
+WITH log AS ({USER_LOG_SQL}),
+linked AS (
+  SELECT *, lead(change_ts) OVER (PARTITION BY user_id ORDER BY change_seq) AS next_ts FROM log
+)
+SELECT user_id, name, email, address, status, created_at, change_ts AS effective_date,
+       next_ts AS expiration_date, next_ts IS NULL AS is_current
+FROM linked WHERE op IN ('I', 'U')
+"""
+
+TRACKED_USER_HISTORY_SQL = f"""
+WITH log AS ({USER_LOG_SQL}),
+prev AS (
+  SELECT *, lag(op) OVER w AS p_op, lag(address) OVER w AS p_address,
+         lag(status) OVER w AS p_status, row_number() OVER w AS rn
+  FROM log WINDOW w AS (PARTITION BY user_id ORDER BY change_seq)
+),
+kept AS (
+  SELECT * FROM prev
+  WHERE NOT (op = 'U' AND rn > 1 AND p_op IN ('I', 'U')
+             AND address IS NOT DISTINCT FROM p_address AND status IS NOT DISTINCT FROM p_status)
+),
+linked AS (
+  SELECT *, lead(change_ts) OVER (PARTITION BY user_id ORDER BY change_seq) AS next_ts FROM kept
+)
+SELECT user_id, name, email, address, status, created_at, change_ts AS effective_date,
+       next_ts AS expiration_date, next_ts IS NULL AS is_current
+FROM linked WHERE op IN ('I', 'U')
+"""
+
+CURRENT_USERS_SQL = f"""
+SELECT user_id, name, email, address, status, created_at, effective_date
+FROM ({USER_HISTORY_SQL}) WHERE expiration_date IS NULL
+"""
+
+CURRENT_USERS_SAMPLE_SQL = f"SELECT * FROM ({CURRENT_USERS_SQL}) ORDER BY user_id LIMIT 20"
+
+USERS_AS_OF_SQL = f"""
+SELECT user_id, name, email, address, status, created_at, effective_date, expiration_date
+FROM ({USER_HISTORY_SQL})
+WHERE effective_date <= TIMESTAMPTZ '2026-06-01 00:00:00+00'
+  AND (expiration_date IS NULL OR expiration_date > TIMESTAMPTZ '2026-06-01 00:00:00+00')
+"""
+
+VERSION_COUNTS_SQL = f"""
+SELECT is_current, count(*) AS count FROM ({USER_HISTORY_SQL}) GROUP BY is_current
+"""
+
+USER_CHANGE_LOG_SQL = """
+SELECT 'I' AS op, user_id, name, email, address, created_at, status,
+       CAST(0 AS BIGINT) AS change_seq, TIMESTAMPTZ '2026-05-01 00:00:00+00' AS change_ts
+FROM user_snapshot
+UNION ALL
+SELECT op, user_id, name, email, address, created_at, status, change_seq, change_ts
+FROM user_changes
+"""
+
+OP_COUNTS_SQL = """
+SELECT 'users' AS entity, op, count(*) AS count
+FROM (SELECT 'I' AS op FROM user_snapshot UNION ALL SELECT op FROM user_changes) GROUP BY op
+UNION ALL
+SELECT 'orders' AS entity, op, count(*) AS count
+FROM (SELECT 'I' AS op FROM order_snapshot UNION ALL SELECT op FROM order_changes) GROUP BY op
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH o AS (SELECT user_id, name, email, address, created_at, status FROM user_snapshot),
+n AS (SELECT user_id, name, email, address, created_at, status FROM ({CURRENT_USERS_SQL}))
+SELECT CASE WHEN o.user_id IS NULL THEN 'I' WHEN n.user_id IS NULL THEN 'D' ELSE 'U' END AS op,
+       coalesce(n.user_id, o.user_id) AS user_id, n.name, n.email, n.address, n.created_at, n.status
+FROM o FULL OUTER JOIN n ON o.user_id = n.user_id
+WHERE o.user_id IS NULL OR n.user_id IS NULL
+   OR o.name IS DISTINCT FROM n.name OR o.email IS DISTINCT FROM n.email
+   OR o.address IS DISTINCT FROM n.address OR o.created_at IS DISTINCT FROM n.created_at
+   OR o.status IS DISTINCT FROM n.status
+"""
+
+USER_STATUS_UPDATE_SQL = """
+WITH u AS (
+  SELECT user_id, status FROM (
+    SELECT user_id, status, row_number() OVER (PARTITION BY user_id ORDER BY change_seq DESC) AS rn
+    FROM user_changes WHERE op = 'U') WHERE rn = 1
+)
+SELECT s.user_id, s.name, s.email, s.address, s.created_at,
+       CASE WHEN u.user_id IS NOT NULL THEN u.status ELSE s.status END AS status
+FROM user_snapshot s LEFT JOIN u ON s.user_id = u.user_id
+"""
+
+_USER_CLASSES_SQL = f"""
+SELECT user_id,
+       bool_or(expiration_date IS NULL) AS has_open,
+       bool_or(expiration_date IS NULL AND coalesce(status IN ('inactive', 'suspended'), false))
+         AS churned
+FROM ({USER_HISTORY_SQL}) GROUP BY user_id
+"""
+
+USER_CHURN_SQL = f"""
+SELECT count(*) AS total_users,
+       count(*) FILTER (WHERE has_open AND NOT churned) AS active_users,
+       count(*) FILTER (WHERE churned) AS churned_users,
+       count(*) FILTER (WHERE NOT has_open) AS deleted_users,
+       CASE WHEN count(*) = 0 THEN NULL ELSE
+         CAST(count(*) FILTER (WHERE churned) + count(*) FILTER (WHERE NOT has_open) AS DOUBLE)
+         / count(*) END AS churn_rate
+FROM ({_USER_CLASSES_SQL})
+"""
+
+CHURN_BY_SIGNUP_MONTH_SQL = f"""
+WITH firsts AS (
+  SELECT user_id, created_at FROM (
+    SELECT user_id, created_at, row_number() OVER (
+      PARTITION BY user_id ORDER BY effective_date, expiration_date NULLS LAST) AS rn
+    FROM ({USER_HISTORY_SQL})) WHERE rn = 1
+)
+SELECT CAST(date_trunc('month', f.created_at) AS DATE) AS signup_month, count(*) AS users,
+       count(*) FILTER (WHERE c.churned) AS churned_users,
+       count(*) FILTER (WHERE NOT c.has_open) AS deleted_users,
+       CAST(count(*) FILTER (WHERE c.churned) + count(*) FILTER (WHERE NOT c.has_open) AS DOUBLE)
+         / count(*) AS churn_rate
+FROM firsts f JOIN ({_USER_CLASSES_SQL}) c USING (user_id)
+GROUP BY 1
+"""
+
+USER_STATUS_TRANSITIONS_SQL = f"""
+WITH log AS ({USER_LOG_SQL}),
+p AS (
+  SELECT user_id, op, status, lag(op) OVER w AS p_op, lag(status) OVER w AS p_status,
+         row_number() OVER w AS rn
+  FROM log WINDOW w AS (PARTITION BY user_id ORDER BY change_seq)
+),
+t AS (
+  SELECT user_id, p_status AS from_status, status AS to_status FROM p
+  WHERE rn > 1 AND op IN ('I', 'U') AND p_op IN ('I', 'U') AND p_status IS DISTINCT FROM status
+  UNION ALL
+  SELECT user_id, p_status, 'deleted' FROM p WHERE rn > 1 AND op = 'D' AND p_op IN ('I', 'U')
+  UNION ALL
+  SELECT user_id, 'deleted', status FROM p WHERE rn > 1 AND op = 'I' AND p_op = 'D'
+)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT user_id) AS users
+FROM t GROUP BY from_status, to_status
+"""
+
+DAILY_STATUS_COUNTS_SQL = f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day, CAST(d + INTERVAL 1 DAY AS TIMESTAMPTZ) AS t
+  FROM generate_series(TIMESTAMP '2026-05-01', TIMESTAMP '2026-06-30', INTERVAL 1 DAY) g(d)
+)
+SELECT days.day, h.status, count(*) AS users
+FROM days JOIN ({USER_HISTORY_SQL}) h
+  ON h.effective_date <= days.t AND (h.expiration_date IS NULL OR h.expiration_date > days.t)
+GROUP BY days.day, h.status
+"""
