@@ -21,11 +21,14 @@ from cartwheel.sources.tables import Tables
 
 
 class Curated:
-    """Curated tables derived from the raw tables in ``root``."""
+    """Curated tables derived from the raw tables in ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Keyword arguments replace raw tables by name (see :class:`Tables`).
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None, **frames: DataFrame):
         self.spark = spark
-        self.raw = Tables(spark, root)
+        self.raw = Tables(spark, root, **frames)
 
     # Users -----------------------------------------------------------------
     @cached_property

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -59,3 +60,24 @@ SESSIONS = _schema(
 ORDER_ITEMS = _schema(
     ("item_id", StringType()), ("order_id", StringType()), ("product_id", StringType()),
     ("quantity", IntegerType()), ("price_at_time", DecimalType(10, 2)))
+
+
+def with_day_field(schema: StructType, name: str = "day") -> StructType:
+    """``schema`` plus the date partition column."""
+    return StructType([*schema.fields, StructField(name, DateType(), True)])
+
+
+# The stored user history keeps the log positions that opened and closed each
+# version, so later batches can recognise changes already applied.
+USERS_HISTORY = StructType([*USERS_SCD2.fields, StructField("open_seq", LongType(), True),
+                            StructField("close_seq", LongType(), True)])
+USERS_SCD2_TABLE = with_day_field(USERS_HISTORY)
+
+# Latest log entry per order, deletes included: the state order upserts merge into.
+ORDER_STATE = _schema(
+    ("op", StringType()), ("order_id", StringType()), ("user_id", StringType()),
+    ("order_date", TimestampType()), ("total_amount", StringType()),
+    ("order_status", StringType()), ("change_seq", LongType()), ("change_ts", TimestampType()))
+ORDER_STATE_TABLE = with_day_field(ORDER_STATE)
+FACT_ORDERS_TABLE = with_day_field(FACT_ORDERS)
+SESSIONS_TABLE = with_day_field(SESSIONS)

@@ -27,13 +27,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Named access to the raw tables under one folder, e.g. ``t.user_changes``."""
+    """Named access to the raw tables under one folder, e.g. ``t.user_changes``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``frames`` replace tables by name with given DataFrames, for example a
+    batch of new changes or a filtered log.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None, **frames: DataFrame):
         self.spark = ensure_utc(spark)
         self.root = root
+        self.frames = frames
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
+        if name.startswith("_") or name in ("spark", "root", "frames"):
             raise AttributeError(name)
+        if name in self.frames:
+            return self.frames[name]
+        if self.root is None:
+            raise ValueError(f"no table {name} given")
         return read_table(self.spark, self.root, name)
