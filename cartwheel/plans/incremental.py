@@ -148,21 +148,22 @@ def refresh_session_days(sessions_table: VersionedTable, all_events: DataFrame,
     """Recompute the sessions of the days that new valid events touch.
 
     A day is touched when a new event with an id and a parseable time falls
-    on it. Its sessions are rebuilt from every landed event of that day
-    (old and new), so an event delivered again counts once and late events
-    join their day. Other days keep their rows and files. Returns the days.
+    on it. Its sessions are rebuilt from the surviving copies of every event
+    id with any copy on a touched day, deduplicated over all landed copies
+    of those ids (old and new, whatever day their own times name), so an
+    event delivered again counts once and late events join their day.
+    Other days keep their rows and files. Returns the touched days.
     """
-    valid = new_events.where(F.col("event_id").isNotNull()).withColumn(
-        "_t", parse_event_time("timestamp")).where(F.col("_t").isNotNull())
-    days = _days(valid.select(F.to_date("_t").alias("day")))
+    day_of = F.to_date(parse_event_time("timestamp"))
+    valid = new_events.where(F.col("event_id").isNotNull())
+    days = _days(valid.select(day_of.alias("day")).where(F.col("day").isNotNull()))
     if not days:
         return []
-    # Copies of one event share its time text, so all copies of an event
-    # fall on the same day and deduplicate within the day's events.
-    day_events = all_events.where(
-        F.to_date(parse_event_time("timestamp")).isin([d for d in days if d is not None]))
-    deduped = clicks.dedupe_events(day_events)
-    rows = with_day(clicks.sessionize(clicks.timed_events(deduped)), "session_hour")
+    touched = day_of.isin(days)
+    ids = all_events.where(touched & F.col("event_id").isNotNull()).select("event_id").distinct()
+    survivors = clicks.dedupe_events(all_events.join(ids, "event_id", "left_semi"))
+    on_days = clicks.timed_events(survivors).where(F.to_date("event_time").isin(days))
+    rows = with_day(clicks.sessionize(on_days), "session_hour")
     spark = new_events.sparkSession
     sessions_table.publish(rows, replace_days=spark.createDataFrame([(d,) for d in days],
                                                                     "day date"))
