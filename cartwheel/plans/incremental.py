@@ -110,22 +110,26 @@ def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
     spark = batch.sparkSession
     state = state_table.read()
     batch = checked_ops(batch.select("op", *ORDER_COLUMNS, "change_seq", "change_ts"))
-    batch_keys = bounded_broadcast(batch.select("order_id").distinct())
+    # Key sets are small and used several times: cached once per merge.
+    batch_keys = bounded_broadcast(batch.select("order_id").distinct().cache())
     stored_seq = state.join(batch_keys, "order_id").select(
         "order_id", F.col("change_seq").alias("_stored"))
     fresh = (distinct_changes(batch).join(stored_seq, "order_id", "left")
              .where(F.col("_stored").isNull() | (F.col("change_seq") > F.col("_stored")))
-             .drop("_stored"))
-    user_keys = bounded_broadcast(changed_users.select("user_id").distinct())
+             .drop("_stored")).cache()
+    user_keys = bounded_broadcast(changed_users.select("user_id").distinct().cache())
     by_user = (state.where(F.col("op") != "D").join(user_keys, "user_id", "left_semi")
                .select("order_id"))
-    affected = bounded_broadcast(fresh.select("order_id").unionByName(by_user).distinct())
+    affected = bounded_broadcast(fresh.select("order_id").unionByName(by_user).distinct().cache())
 
-    old = state.join(affected, "order_id", "left_semi")
+    old = state.join(affected, "order_id", "left_semi").cache()
     new_state = with_day(order_state(
-        old.drop("day").unionByName(fresh)), "order_date")
+        old.drop("day").unionByName(fresh)), "order_date").cache()
     days = _days(old.select("day").unionByName(new_state.select("day")))
+    cached = [batch_keys, fresh, user_keys, affected, old, new_state]
     if not days:
+        for df in cached:
+            df.unpersist()
         return []
     day_filter = _in_days(days)
     kept_state = state.where(day_filter).join(affected, "order_id", "left_anti")
@@ -138,6 +142,8 @@ def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
     day_frame = spark.createDataFrame([(d,) for d in days], "day date")
     state_table.publish(state_rows, replace_days=day_frame)
     fact_table.publish(fact.unionByName(new_fact), replace_days=day_frame)
+    for df in cached:
+        df.unpersist()
     return days
 
 
