@@ -76,15 +76,34 @@ def apply_user_batch(history: DataFrame, batch: DataFrame) -> tuple[DataFrame, D
 def publish_user_batch(table: VersionedTable, batch: DataFrame) -> DataFrame:
     """Apply ``batch`` to the published history and publish the result.
 
-    The new version goes to a fresh folder, so the history being read is
-    never overwritten. Returns the touched user keys (empty for a replay,
-    in which case nothing is published).
+    Only the day partitions (of effective_date) that change are rewritten:
+    those holding an open version of a user with fresh changes (it gets
+    closed) and those of the versions the batch opens. The new version goes
+    to a fresh folder, so the history being read is never overwritten.
+    Returns the touched user keys (empty for a replay, in which case nothing
+    is published).
     """
-    history = table.read().drop("day")
-    new_history, touched = apply_user_batch(history, batch)
+    stored = table.read()
+    history = stored.drop("day")
+    batch = checked_ops(batch.select("op", *USER_COLUMNS, "change_seq", "change_ts"))
+    fresh = scd2.fresh_changes(history, batch).cache()
+    touched = bounded_broadcast(fresh.select("user_id").distinct().cache())
     if touched.isEmpty():
+        fresh.unpersist()
         return touched
-    table.publish(with_day(new_history, "effective_date"))
+    relinked = with_day(scd2.build_history(
+        scd2.history_entries(history.join(touched, "user_id", "left_semi"))
+        .unionByName(fresh.select("op", *USER_COLUMNS, "change_seq", "change_ts"))),
+        "effective_date").cache()
+    days = _days(relinked)
+    on_days = stored.where(_in_days(days))
+    is_open = F.col("expiration_date").isNull()
+    kept = on_days.where(~is_open).unionByName(
+        on_days.where(is_open).join(touched, "user_id", "left_anti"))
+    table.publish(kept.unionByName(relinked.select(*kept.columns)),
+                  replace_days=days)
+    fresh.unpersist()
+    relinked.unpersist()
     return touched
 
 
@@ -107,7 +126,6 @@ def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
     holding an affected order before or after the merge are rewritten; other
     days keep their files. Returns the rewritten days.
     """
-    spark = batch.sparkSession
     state = state_table.read()
     batch = checked_ops(batch.select("op", *ORDER_COLUMNS, "change_seq", "change_ts"))
     # Key sets are small and used several times: cached once per merge.
@@ -139,9 +157,8 @@ def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
     new_fact = with_day(facts.enrich(
         new_state.where(F.col("op") != "D").select(*ORDER_COLUMNS), current_users),
         "order_date")
-    day_frame = spark.createDataFrame([(d,) for d in days], "day date")
-    state_table.publish(state_rows, replace_days=day_frame)
-    fact_table.publish(fact.unionByName(new_fact), replace_days=day_frame)
+    state_table.publish(state_rows, replace_days=days)
+    fact_table.publish(fact.unionByName(new_fact), replace_days=days)
     for df in cached:
         df.unpersist()
     return days
@@ -170,9 +187,7 @@ def refresh_session_days(sessions_table: VersionedTable, all_events: DataFrame,
     survivors = clicks.dedupe_events(all_events.join(ids, "event_id", "left_semi"))
     on_days = clicks.timed_events(survivors).where(F.to_date("event_time").isin(days))
     rows = with_day(clicks.sessionize(on_days), "session_hour")
-    spark = new_events.sparkSession
-    sessions_table.publish(rows, replace_days=spark.createDataFrame([(d,) for d in days],
-                                                                    "day date"))
+    sessions_table.publish(rows, replace_days=days)
     return days
 
 

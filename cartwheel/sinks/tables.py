@@ -14,8 +14,10 @@ A build that fails before it finishes therefore leaves the previous version
 current and complete, and earlier versions stay readable by number (a
 stand-in for time travel). A partial publish rewrites only some days and
 keeps the folders of the others, so a change touching a few days costs
-those days, not the table. Manifests are bounded by the number of days,
-not by the data. One writer per table is assumed.
+those days, not the table; once a version would span ``max_folders``
+folders, the next partial publish compacts the table into one folder.
+Manifests are bounded by the number of days, not by the data. One writer
+per table is assumed.
 """
 
 from __future__ import annotations
@@ -80,30 +82,44 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
 class VersionedTable:
     """A day-partitioned table replaced by publishing versions (whole or per day)."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, day: str = DAY):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, day: str = DAY,
+                 max_folders: int = 16):
         self.spark = ensure_utc(spark)
         self.root = root
         self.schema = schema
         self.day = day
+        self.max_folders = max_folders
         self.log_path = os.path.join(root, "_versions")
+        # Newest (version, manifest), read once and then kept up to date by
+        # this object's own publishes (one writer per table).
+        self._newest: tuple[int | None, dict] | None = None
 
     def _log(self) -> DataFrame:
         # An empty log folder makes a missing table read as "no versions".
         self.spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("ignore").json(self.log_path)
         return self.spark.read.schema(MANIFEST_SCHEMA).json(self.log_path)
 
+    def _load_newest(self) -> tuple[int | None, dict]:
+        if self._newest is None:
+            log = self._log()
+            row = log.agg(F.max("version").alias("v")).first()
+            version = None if row is None else row["v"]
+            manifest = {} if version is None else {
+                r["day"]: r["folder"]
+                for r in log.where(F.col("version") == version).select("day", "folder").collect()}
+            self._newest = (version, manifest)
+        return self._newest
+
     def latest_version(self) -> int | None:
-        row = self._log().agg(F.max("version").alias("v")).first()
-        return None if row is None else row["v"]
+        return self._load_newest()[0]
 
     def exists(self) -> bool:
         return self.latest_version() is not None
 
     def manifest(self, version: int | None = None) -> dict[date | None, str]:
         """Day -> folder of a version (the newest by default); bounded by the days."""
-        version = self.latest_version() if version is None else version
         if version is None:
-            return {}
+            return dict(self._load_newest()[1])
         rows = self._log().where(F.col("version") == version).select("day", "folder").collect()
         return {r["day"]: r["folder"] for r in rows}
 
@@ -125,17 +141,27 @@ class VersionedTable:
                                           self.schema).where(keep))
         return reduce(DataFrame.unionByName, parts)
 
-    def publish(self, df: DataFrame, replace_days: DataFrame | None = None) -> int:
+    def publish(self, df: DataFrame, replace_days: list | None = None) -> int:
         """Write ``df`` as the next version; returns the number of rows written.
 
         Without ``replace_days`` the new version holds exactly ``df``. With a
-        one-column frame of days, only those days are replaced: days in it
+        list of days, only those days are replaced: days in it
         take ``df``'s rows (none if ``df`` has none for a day) and all other
         days keep their current folders. ``df`` may read the current version;
         the log is appended only after all new rows are written. Row count
         and written days come from metrics observed during the write.
         """
         current = self.manifest()
+        if replace_days is not None and len(set(current.values())) >= self.max_folders:
+            # Compaction: rather than adding one more folder to read, write the
+            # kept days and the new rows together as a whole new version.
+            replaced = list(replace_days)
+            known = [d for d in replaced if d is not None]
+            gone = F.col(self.day).isin(known) if known else F.lit(False)
+            if None in replaced:
+                gone = gone | F.col(self.day).isNull()
+            kept_rows = self.read().where(~gone)
+            return self.publish(kept_rows.unionByName(df.select(*self.schema.fieldNames())))
         version = (self.latest_version() or 0) + 1
         folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         observed = Observation(f"publish_{uuid.uuid4().hex[:8]}")
@@ -149,7 +175,7 @@ class VersionedTable:
         if replace_days is None:
             kept = {}
         else:
-            replaced = {r[0] for r in replace_days.distinct().collect()}
+            replaced = set(replace_days)
             kept = {d: f for d, f in current.items() if d not in replaced and d not in written}
         manifest = {**kept, **{d: folder for d in written}}
         now = datetime.now(timezone.utc)
@@ -159,4 +185,5 @@ class VersionedTable:
             rows = [(version, None, folder, now)]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1) \
             .write.mode("append").json(self.log_path)
+        self._newest = (version, {d: f for _, d, f, _ in rows})
         return int(metrics["rows"])

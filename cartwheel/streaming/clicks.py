@@ -111,8 +111,7 @@ class ClickStreamState:
         if days:
             on_days = self._read([*earlier, events_dir], self.EVENTS).where(F.col("event_day").isin(days))
             rows = with_day(clicks.sessionize(on_days.drop("event_day")), "session_hour")
-            self.sessions.publish(rows, replace_days=self.spark.createDataFrame(
-                [(d,) for d in days], "day date"))
+            self.sessions.publish(rows, replace_days=days)
         funnel_dir = None
         if self.funnel_by:
             # The funnel is small (one row per referrer or device): a full
