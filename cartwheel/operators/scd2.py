@@ -117,10 +117,17 @@ def apply_changes(history: DataFrame, batch: DataFrame, touched_keys: DataFrame,
 
 
 def fresh_changes(history: DataFrame, batch: DataFrame, key: str = "user_id") -> DataFrame:
-    """Distinct batch changes not yet reflected in ``history``."""
+    """Distinct batch changes not yet reflected in ``history``.
+
+    A change at or before its key's last applied log position is a replay.
+    Deletes of a key the history has never seen leave no trace, so they are
+    dropped unless the batch also inserts or updates that key.
+    """
     applied = history.groupBy(key).agg(
         F.max(F.greatest("open_seq", F.coalesce("close_seq", "open_seq"))).alias("_applied"))
     distinct = distinct_changes(batch)
-    return (distinct.join(applied, key, "left")
-            .where(F.col("_applied").isNull() | (F.col("change_seq") > F.col("_applied")))
-            .drop("_applied"))
+    live = distinct.groupBy(key).agg(F.max(F.col("op").isin("I", "U")).alias("_live"))
+    return (distinct.join(applied, key, "left").join(live, key, "left")
+            .where((F.col("_applied").isNull() & F.col("_live"))
+                   | (F.col("change_seq") > F.col("_applied")))
+            .drop("_applied", "_live"))

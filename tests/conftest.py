@@ -24,7 +24,8 @@ def tables(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="cartwheel-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="cartwheel-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartwheel-ckpt-"))
