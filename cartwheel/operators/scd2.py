@@ -116,16 +116,21 @@ def apply_changes(history: DataFrame, batch: DataFrame, touched_keys: DataFrame,
     return untouched.unionByName(kept_closed).unionByName(relinked)
 
 
-def fresh_changes(history: DataFrame, batch: DataFrame, key: str = "user_id") -> DataFrame:
+def fresh_changes(history: DataFrame, batch: DataFrame, key: str = "user_id",
+                  batch_keys: DataFrame | None = None) -> DataFrame:
     """Distinct batch changes not yet reflected in ``history``.
 
     A change at or before its key's last applied log position is a replay.
     Deletes of a key the history has never seen leave no trace, so they are
-    dropped unless the batch also inserts or updates that key.
+    dropped unless the batch also inserts or updates that key. Only the
+    history rows of the batch's keys are read (pass ``batch_keys``, for
+    example a size-checked broadcast of them, to choose the join).
     """
-    applied = history.groupBy(key).agg(
-        F.max(F.greatest("open_seq", F.coalesce("close_seq", "open_seq"))).alias("_applied"))
     distinct = distinct_changes(batch)
+    keys = batch_keys if batch_keys is not None else distinct.select(key).distinct()
+    applied = (history.join(keys, key, "left_semi").groupBy(key)
+               .agg(F.max(F.greatest("open_seq", F.coalesce("close_seq", "open_seq")))
+                    .alias("_applied")))
     live = distinct.groupBy(key).agg(F.max(F.col("op").isin("I", "U")).alias("_live"))
     return (distinct.join(applied, key, "left").join(live, key, "left")
             .where((F.col("_applied").isNull() & F.col("_live"))

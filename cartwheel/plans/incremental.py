@@ -68,7 +68,8 @@ def apply_user_batch(history: DataFrame, batch: DataFrame) -> tuple[DataFrame, D
     users without fresh changes pass through unchanged.
     """
     batch = checked_ops(batch.select("op", *USER_COLUMNS, "change_seq", "change_ts"))
-    fresh = scd2.fresh_changes(history, batch)
+    keys = bounded_broadcast(batch.select("user_id").distinct())
+    fresh = scd2.fresh_changes(history, batch, batch_keys=keys)
     touched = bounded_broadcast(fresh.select("user_id").distinct())
     return scd2.apply_changes(history, fresh, touched), touched
 
@@ -86,10 +87,12 @@ def publish_user_batch(table: VersionedTable, batch: DataFrame) -> DataFrame:
     stored = table.read()
     history = stored.drop("day")
     batch = checked_ops(batch.select("op", *USER_COLUMNS, "change_seq", "change_ts"))
-    fresh = scd2.fresh_changes(history, batch).cache()
+    keys = bounded_broadcast(batch.select("user_id").distinct().cache())
+    fresh = scd2.fresh_changes(history, batch, batch_keys=keys).cache()
     touched = bounded_broadcast(fresh.select("user_id").distinct().cache())
     if touched.isEmpty():
         fresh.unpersist()
+        keys.unpersist()
         return touched
     relinked = with_day(scd2.build_history(
         scd2.history_entries(history.join(touched, "user_id", "left_semi"))
@@ -104,6 +107,7 @@ def publish_user_batch(table: VersionedTable, batch: DataFrame) -> DataFrame:
                   replace_days=days)
     fresh.unpersist()
     relinked.unpersist()
+    keys.unpersist()
     return touched
 
 
