@@ -114,8 +114,13 @@ def publish_user_batch(table: VersionedTable, batch: DataFrame) -> DataFrame:
 # Orders --------------------------------------------------------------------
 
 def order_state(order_log: DataFrame) -> DataFrame:
-    """Latest entry per order, deletes included (the merge target of upserts)."""
-    return latest_by_key(order_log, "order_id")
+    """Latest entry per order, deletes included (the merge target of upserts),
+    with its storage partition ``month`` (first day of the order_date month)."""
+    return with_month(latest_by_key(order_log, "order_id"))
+
+
+def with_month(df: DataFrame, ts_col: str = "order_date") -> DataFrame:
+    return df.withColumn("month", F.trunc(F.to_date(ts_col), "month"))
 
 
 def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
@@ -127,8 +132,9 @@ def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
     ``changed_users`` the keys whose current version changed. Affected orders
     are those with fresh changes (log position above the stored one) and
     the live orders of changed users. Only the day partitions (of order_date)
-    holding an affected order before or after the merge are rewritten; other
-    days keep their files. Returns the rewritten days.
+    holding an affected order before or after the merge are rewritten in the
+    fact table (and their months in the state table); other partitions keep
+    their files. Returns the rewritten days.
     """
     state = state_table.read()
     batch = checked_ops(batch.select("op", *ORDER_COLUMNS, "change_seq", "change_ts"))
@@ -145,23 +151,26 @@ def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
     affected = bounded_broadcast(fresh.select("order_id").unionByName(by_user).distinct().cache())
 
     old = state.join(affected, "order_id", "left_semi").cache()
-    new_state = with_day(order_state(
-        old.drop("day").unionByName(fresh)), "order_date").cache()
-    days = _days(old.select("day").unionByName(new_state.select("day")))
+    new_state = order_state(old.drop("month").unionByName(fresh)).cache()
+    spots = (old.select("order_date").unionByName(new_state.select("order_date"))
+             .select(F.to_date("order_date").alias("day"),
+                     F.trunc(F.to_date("order_date"), "month").alias("month"))
+             .distinct().collect())
+    days = sorted({r.day for r in spots}, key=lambda d: (d is None, d))
+    months = list({r.month for r in spots})
     cached = [batch_keys, fresh, user_keys, affected, old, new_state]
     if not days:
         for df in cached:
             df.unpersist()
         return []
-    day_filter = _in_days(days)
-    kept_state = state.where(day_filter).join(affected, "order_id", "left_anti")
+    kept_state = state.where(_in_days(months, "month")).join(affected, "order_id", "left_anti")
     state_rows = kept_state.unionByName(new_state)
 
-    fact = fact_table.read().where(day_filter).join(affected, "order_id", "left_anti")
+    fact = fact_table.read().where(_in_days(days)).join(affected, "order_id", "left_anti")
     new_fact = with_day(facts.enrich(
         new_state.where(F.col("op") != "D").select(*ORDER_COLUMNS), current_users),
         "order_date")
-    state_table.publish(state_rows, replace_days=days)
+    state_table.publish(state_rows, replace_days=months)
     fact_table.publish(fact.unionByName(new_fact), replace_days=days)
     for df in cached:
         df.unpersist()
@@ -200,7 +209,7 @@ def users_table(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def order_state_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, ORDER_STATE_TABLE)
+    return VersionedTable(spark, root, ORDER_STATE_TABLE, day="month")
 
 
 def fact_table(spark: SparkSession, root: str) -> VersionedTable:

@@ -74,10 +74,12 @@ USERS_HISTORY = StructType([*USERS_SCD2.fields, StructField("open_seq", LongType
 USERS_SCD2_TABLE = with_day_field(USERS_HISTORY)
 
 # Latest log entry per order, deletes included: the state order upserts merge into.
+# Stored by month of order_date: it is read only through key lookups, so coarse
+# partitions keep its file count low.
 ORDER_STATE = _schema(
     ("op", StringType()), ("order_id", StringType()), ("user_id", StringType()),
     ("order_date", TimestampType()), ("total_amount", StringType()),
     ("order_status", StringType()), ("change_seq", LongType()), ("change_ts", TimestampType()))
-ORDER_STATE_TABLE = with_day_field(ORDER_STATE)
+ORDER_STATE_TABLE = with_day_field(ORDER_STATE, "month")
 FACT_ORDERS_TABLE = with_day_field(FACT_ORDERS)
 SESSIONS_TABLE = with_day_field(SESSIONS)

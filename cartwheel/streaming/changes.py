@@ -71,7 +71,7 @@ def init_order_tables(spark: SparkSession, users: VersionedTable, state: Version
     c = Curated(spark, None, user_snapshot=user_snapshot, order_snapshot=order_snapshot,
                 order_changes=empty)
     current = scd2.current_rows(users.read()).select(*scd2.CURRENT_COLUMNS)
-    state.publish(with_day(order_state(c.order_log), "order_date"))
+    state.publish(order_state(c.order_log))
     facts.publish(with_day(enrich(c.latest_orders(), current), "order_date"))
 
 
