@@ -26,16 +26,20 @@ JSON_OPTIONS = {"recursiveFileLookup": "true", "timeZone": "UTC",
 FLAT_OBJECT_PATTERN = r'\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\}'
 
 
-def read_events(spark: SparkSession, path: str, schema: StructType = CLICK_EVENT,
+def read_events(spark: SparkSession, path: str, schema: StructType | None = CLICK_EVENT,
                 mode: str = "PERMISSIVE") -> DataFrame:
     """Read JSON Lines event files under ``path`` at any folder depth.
 
     An omitted field reads as null. With ``mode="PERMISSIVE"`` a corrupt
     line becomes a row of nulls (and so a reject downstream);
-    ``"FAILFAST"`` fails the read instead.
+    ``"FAILFAST"`` fails the read instead. ``schema=None`` infers the schema,
+    at the cost of an extra pass over the files.
     """
     ensure_utc(spark)
-    return spark.read.schema(schema).options(**JSON_OPTIONS).option("mode", mode).json(path)
+    reader = spark.read.options(**JSON_OPTIONS).option("mode", mode)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
 
 
 def read_concatenated_events(spark: SparkSession, path: str,

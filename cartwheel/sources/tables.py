@@ -46,3 +46,15 @@ class Tables:
         if self.root is None:
             raise ValueError(f"no table {name} given")
         return read_table(self.spark, self.root, name)
+
+
+def register_views(spark: SparkSession, **frames: DataFrame) -> list[str]:
+    """Name DataFrames as temporary views so SQL can query them; returns the names."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return sorted(frames)
+
+
+def register_raw_tables(spark: SparkSession, root: str) -> list[str]:
+    """Register every raw table under ``root`` as a view named after it."""
+    return register_views(spark, **{name: read_table(spark, root, name) for name in RAW_TABLES})

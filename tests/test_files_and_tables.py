@@ -148,3 +148,12 @@ def test_versioned_table_compacts_many_folders(spark, scratch):
     assert sorted(r.k for r in table.read().collect()) == [f"new{i}" for i in range(5)]
     assert table.manifest().keys() == set(days)
     assert all(isinstance(v, str) for v in table.manifest().values())
+
+
+def test_views_answer_sql(spark):
+    from cartwheel.sources.tables import register_raw_tables
+    from tests.conftest import tables
+    names = register_raw_tables(spark, tables("sf0.001"))
+    assert "user_changes" in names
+    n = spark.sql("SELECT count(*) FROM user_changes WHERE op IN ('I', 'U', 'D')").first()[0]
+    assert n == spark.read.parquet(f"{tables('sf0.001')}/user_changes.parquet").count()
