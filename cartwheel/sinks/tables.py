@@ -168,10 +168,21 @@ class VersionedTable:
         counted = df.select(*[f.name for f in self.schema.fields]).observe(
             observed, F.count(F.lit(1)).alias("rows"),
             F.collect_set(F.coalesce(F.col(self.day).cast("string"), F.lit(""))).alias("days"))
+        path = os.path.join(self.root, folder)
         (counted.hint("rebalance", self.day).write.mode("errorifexists")
-         .partitionBy(self.day).parquet(os.path.join(self.root, folder)))
-        metrics = observed.get
-        written = {None if d == "" else date.fromisoformat(d) for d in metrics["days"]}
+         .partitionBy(self.day).parquet(path))
+        try:
+            metrics = observed.get
+            row_count, days = metrics["rows"], metrics["days"]
+        except Exception:
+            # A write without any task (no rows at all) reports no metrics;
+            # read the (small) figures back from what was written instead.
+            back = read_partitioned(self.spark, path, self.schema).agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.collect_set(F.coalesce(F.col(self.day).cast("string"), F.lit(""))).alias("days")
+            ).first()
+            row_count, days = back["rows"], back["days"]
+        written = {None if d == "" else date.fromisoformat(d) for d in days}
         if replace_days is None:
             kept = {}
         else:
@@ -186,4 +197,4 @@ class VersionedTable:
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1) \
             .write.mode("append").json(self.log_path)
         self._newest = (version, {d: f for _, d, f, _ in rows})
-        return int(metrics["rows"])
+        return int(row_count)

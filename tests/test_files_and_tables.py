@@ -157,3 +157,12 @@ def test_views_answer_sql(spark):
     assert "user_changes" in names
     n = spark.sql("SELECT count(*) FROM user_changes WHERE op IN ('I', 'U', 'D')").first()[0]
     assert n == spark.read.parquet(f"{tables('sf0.001')}/user_changes.parquet").count()
+
+
+def test_versioned_table_publishes_an_emptied_day(spark, scratch):
+    schema = spark.createDataFrame([], "k string, day date").schema
+    table = VersionedTable(spark, os.path.join(scratch, "e"), schema)
+    d1 = date(2026, 5, 1)
+    table.publish(spark.createDataFrame([("a", d1)], schema))
+    assert table.publish(spark.createDataFrame([], schema), replace_days=[d1]) == 0
+    assert table.read().count() == 0
