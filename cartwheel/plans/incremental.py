@@ -87,28 +87,33 @@ def publish_user_batch(table: VersionedTable, batch: DataFrame) -> DataFrame:
     stored = table.read()
     history = stored.drop("day")
     batch = checked_ops(batch.select("op", *USER_COLUMNS, "change_seq", "change_ts"))
-    keys = bounded_broadcast(batch.select("user_id").distinct().cache())
-    fresh = scd2.fresh_changes(history, batch, batch_keys=keys).cache()
-    touched = bounded_broadcast(fresh.select("user_id").distinct().cache())
-    if touched.isEmpty():
-        fresh.unpersist()
-        keys.unpersist()
-        return touched
-    relinked = with_day(scd2.build_history(
-        scd2.history_entries(history.join(touched, "user_id", "left_semi"))
-        .unionByName(fresh.select("op", *USER_COLUMNS, "change_seq", "change_ts"))),
-        "effective_date").cache()
-    days = _days(relinked)
-    on_days = stored.where(_in_days(days))
-    is_open = F.col("expiration_date").isNull()
-    kept = on_days.where(~is_open).unionByName(
-        on_days.where(is_open).join(touched, "user_id", "left_anti"))
-    table.publish(kept.unionByName(relinked.select(*kept.columns)),
-                  replace_days=days)
-    fresh.unpersist()
-    relinked.unpersist()
-    keys.unpersist()
-    return touched
+    cached: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        cached.append(df.cache())
+        return df
+
+    try:
+        keys = bounded_broadcast(keep(batch.select("user_id").distinct()))
+        fresh = keep(scd2.fresh_changes(history, batch, batch_keys=keys))
+        touched_keys = keep(fresh.select("user_id").distinct())
+        touched = bounded_broadcast(touched_keys)
+        if touched_keys.isEmpty():
+            return touched_keys
+        relinked = keep(with_day(scd2.build_history(
+            scd2.history_entries(history.join(touched, "user_id", "left_semi"))
+            .unionByName(fresh.select("op", *USER_COLUMNS, "change_seq", "change_ts"))),
+            "effective_date"))
+        days = _days(relinked)
+        on_days = stored.where(_in_days(days))
+        is_open = F.col("expiration_date").isNull()
+        kept = on_days.where(~is_open).unionByName(
+            on_days.where(is_open).join(touched, "user_id", "left_anti"))
+        table.publish(kept.unionByName(relinked.select(*kept.columns)), replace_days=days)
+        return touched_keys.select("user_id")
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 # Orders --------------------------------------------------------------------
@@ -138,43 +143,49 @@ def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
     """
     state = state_table.read()
     batch = checked_ops(batch.select("op", *ORDER_COLUMNS, "change_seq", "change_ts"))
-    # Key sets are small and used several times: cached once per merge.
-    batch_keys = bounded_broadcast(batch.select("order_id").distinct().cache())
-    stored_seq = state.join(batch_keys, "order_id").select(
-        "order_id", F.col("change_seq").alias("_stored"))
-    fresh = (distinct_changes(batch).join(stored_seq, "order_id", "left")
-             .where(F.col("_stored").isNull() | (F.col("change_seq") > F.col("_stored")))
-             .drop("_stored")).cache()
-    user_keys = bounded_broadcast(changed_users.select("user_id").distinct().cache())
-    by_user = (state.where(F.col("op") != "D").join(user_keys, "user_id", "left_semi")
-               .select("order_id"))
-    affected = bounded_broadcast(fresh.select("order_id").unionByName(by_user).distinct().cache())
-
-    old = state.join(affected, "order_id", "left_semi").cache()
-    new_state = order_state(old.drop("month").unionByName(fresh)).cache()
-    spots = (old.select("order_date").unionByName(new_state.select("order_date"))
-             .select(F.to_date("order_date").alias("day"),
-                     F.trunc(F.to_date("order_date"), "month").alias("month"))
-             .distinct().collect())
-    days = sorted({r.day for r in spots}, key=lambda d: (d is None, d))
-    months = list({r.month for r in spots})
-    cached = [batch_keys, fresh, user_keys, affected, old, new_state]
-    if not days:
+    # Key sets are small and used several times: cached for the merge, and
+    # released afterwards (the cached frames themselves, not their hinted
+    # broadcast wrappers).
+    cached: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        cached.append(df.cache())
+        return df
+
+    try:
+        batch_keys = bounded_broadcast(keep(batch.select("order_id").distinct()))
+        stored_seq = state.join(batch_keys, "order_id").select(
+            "order_id", F.col("change_seq").alias("_stored"))
+        fresh = keep(distinct_changes(batch).join(stored_seq, "order_id", "left")
+                     .where(F.col("_stored").isNull()
+                            | (F.col("change_seq") > F.col("_stored")))
+                     .drop("_stored"))
+        user_keys = bounded_broadcast(keep(changed_users.select("user_id").distinct()))
+        by_user = (state.where(F.col("op") != "D").join(user_keys, "user_id", "left_semi")
+                   .select("order_id"))
+        affected = bounded_broadcast(
+            keep(fresh.select("order_id").unionByName(by_user).distinct()))
+        old = keep(state.join(affected, "order_id", "left_semi"))
+        new_state = keep(order_state(old.drop("month").unionByName(fresh)))
+        spots = (old.select("order_date").unionByName(new_state.select("order_date"))
+                 .select(F.to_date("order_date").alias("day"),
+                         F.trunc(F.to_date("order_date"), "month").alias("month"))
+                 .distinct().collect())
+        days = sorted({r.day for r in spots}, key=lambda d: (d is None, d))
+        months = list({r.month for r in spots})
+        if not days:
+            return []
+        kept_state = state.where(_in_days(months, "month")).join(affected, "order_id", "left_anti")
+        fact = fact_table.read().where(_in_days(days)).join(affected, "order_id", "left_anti")
+        new_fact = with_day(facts.enrich(
+            new_state.where(F.col("op") != "D").select(*ORDER_COLUMNS), current_users),
+            "order_date")
+        state_table.publish(kept_state.unionByName(new_state), replace_days=months)
+        fact_table.publish(fact.unionByName(new_fact), replace_days=days)
+        return days
+    finally:
         for df in cached:
             df.unpersist()
-        return []
-    kept_state = state.where(_in_days(months, "month")).join(affected, "order_id", "left_anti")
-    state_rows = kept_state.unionByName(new_state)
-
-    fact = fact_table.read().where(_in_days(days)).join(affected, "order_id", "left_anti")
-    new_fact = with_day(facts.enrich(
-        new_state.where(F.col("op") != "D").select(*ORDER_COLUMNS), current_users),
-        "order_date")
-    state_table.publish(state_rows, replace_days=months)
-    fact_table.publish(fact.unionByName(new_fact), replace_days=days)
-    for df in cached:
-        df.unpersist()
-    return days
 
 
 # Sessions ------------------------------------------------------------------
