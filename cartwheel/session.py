@@ -38,6 +38,11 @@ def build_session(master: str | None = None, app_name: str = "cartwheel",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # Long-running loops (replays, streams) run thousands of small queries;
+        # keep the driver's execution history short.
+        "spark.sql.ui.retainedExecutions": "50",
+        "spark.ui.retainedJobs": "200",
+        "spark.ui.retainedStages": "200",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
