@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartwheel.llm.hashing import U, mix
 
@@ -91,7 +92,7 @@ def matches(rows: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[Pairs]],
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = U(tasks * 4)
+    parts = U(tasks)
 
     def part(x):
         return (mix(x.view(np.uint64)) >> U(8)) % parts
@@ -142,8 +143,8 @@ def matches(rows: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[Pairs]],
                 ["match_id", "keys", "sources"])
 
     shape = "part int, known boolean, keys binary, docs binary, sources binary"
-    return (rows.mapInArrow(send, shape).repartition(tasks, "part")
-            .mapInArrow(settle, shape).repartition(tasks, "part")
+    return (rows.mapInArrow(send, shape).repartitionById(tasks, F.col("part"))
+            .mapInArrow(settle, shape).repartitionById(tasks, F.col("part"))
             .mapInArrow(gather, "match_id long, keys binary, sources binary"))
 
 

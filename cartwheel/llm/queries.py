@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.llm import exact_duplicates as exact
-from cartwheel.llm import mixing, repeated_passages
+from cartwheel.llm import mixing
+from cartwheel.llm import near_duplicates as near
+from cartwheel.llm import pseudonyms as personal
+from cartwheel.llm import repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +30,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources, weighted 3 : 1 : 2, takes from each document."""
     return (mixing.mixed(_table(spark, folder, "documents"), [3, 1, 2])
             .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its group of near copies and whether it stays."""
+    return near.near_duplicates(_table(spark, folder, "documents"))
+
+
+def pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with personal numbers and dates replaced by pseudonyms."""
+    return personal.pseudonymised(_table(spark, folder, "documents"), secret="change-me")
