@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.llm import exact_duplicates as exact
-from cartwheel.llm import mixing
+from cartwheel.llm import licenses, mixing
 from cartwheel.llm import near_duplicates as near
 from cartwheel.llm import pseudonyms as personal
-from cartwheel.llm import repeated_passages
+from cartwheel.llm import repeated_passages, suffix_levels
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with personal numbers and dates replaced by pseudonyms."""
     return personal.pseudonymised(_table(spark, folder, "documents"), secret="change-me")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents name, with the lines that do."""
+    return licenses.notices(_table(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without strings of 400 or more bytes that stand elsewhere too."""
+    return (suffix_levels.without_repeats(_table(spark, folder, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"))
