@@ -88,7 +88,7 @@ def matches(rows: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[Pairs]],
     the key was given more than once, by the same document or others.
 
     Returns match_id (doc_id, NO_ID for null), keys and sources: binary arrays
-    of 64-bit keys and, for each, the smallest doc_id known to have it.
+    of 64-bit keys and, for ``earlier``, the smallest doc_id known to have each.
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -108,7 +108,7 @@ def matches(rows: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[Pairs]],
             ask = new if relation != "earlier" else ~holds
             yield _ask(part, keys[ask], docs[ask])
             if holds.any():
-                yield _known(part, keys[holds], docs[holds], least[holds])
+                yield _known(part, keys[holds], docs[holds], least[holds] if relation == "earlier" else None)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked: list[Pairs] = []
@@ -123,7 +123,7 @@ def matches(rows: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[Pairs]],
             keys, docs, holds, _, least = _settle(
                 np.concatenate([k for k, _ in asked]), np.concatenate([d for _, d in asked]), relation)
             if holds.any():
-                yield _known(part, keys[holds], docs[holds], least[holds])
+                yield _known(part, keys[holds], docs[holds], least[holds] if relation == "earlier" else None)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = [(values(b.column("keys"))[0], values(b.column("docs"), np.int64)[0],
@@ -137,9 +137,10 @@ def matches(rows: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[Pairs]],
         bounds = np.append(first, len(docs))
         for at in range(0, len(first), 2000):
             cells = bounds[at:at + 2001]
+            chosen = order[cells[0]:cells[-1]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[cells[:-1]]), binary(keys[order[cells[0]:cells[-1]]], cells - cells[0]),
-                 binary(sources[order[cells[0]:cells[-1]]], cells - cells[0])],
+                [pa.array(docs[cells[:-1]]), binary(keys[chosen], cells - cells[0]),
+                 binary(sources[chosen], cells - cells[0]) if len(sources) else pa.nulls(len(cells) - 1, pa.binary())],
                 ["match_id", "keys", "sources"])
 
     shape = "part int, known boolean, keys binary, docs binary, sources binary"
@@ -154,9 +155,12 @@ def _ask(part, keys: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
     return batch.append_column("sources", pa.nulls(len(batch), pa.binary()))
 
 
-def _known(part, keys: np.ndarray, docs: np.ndarray, sources: np.ndarray) -> pa.RecordBatch:
+def _known(part, keys: np.ndarray, docs: np.ndarray, sources: np.ndarray | None) -> pa.RecordBatch:
     """Settled pairs packed by document."""
-    return _packed(part(docs), True, keys, docs, sources)
+    if sources is not None:
+        return _packed(part(docs), True, keys, docs, sources)
+    batch = _packed(part(docs), True, keys, docs)
+    return batch.append_column("sources", pa.nulls(len(batch), pa.binary()))
 
 
 def among(rows: np.ndarray, hashes: np.ndarray, keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:

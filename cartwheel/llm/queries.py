@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.llm import decontamination, licenses, mixing, page_text as pages
 from cartwheel.llm import exact_duplicates as exact
-from cartwheel.llm import licenses, mixing
 from cartwheel.llm import near_duplicates as near
 from cartwheel.llm import pseudonyms as personal
-from cartwheel.llm import repeated_passages, suffix_levels
+from cartwheel.llm import repeated_passages, suffix_levels, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,18 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without strings of 400 or more bytes that stand elsewhere too."""
     return (suffix_levels.without_repeats(_table(spark, folder, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.main_text(_table(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each document to be toxic."""
+    return toxicity.scored(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return decontamination.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

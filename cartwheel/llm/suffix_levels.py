@@ -25,12 +25,14 @@ empty text. Rows that share a doc_id are separate places.
 from __future__ import annotations
 
 import hashlib
-import json
+import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import hashing as H
@@ -72,62 +74,78 @@ class Anchored:
         return begin, H.cut(self.sums, begin, begin + self.length)
 
 
-def _suffixes(length: int):
+def _suffixes(length: int, by_document: bool = False):
+    """Entries of the anchors in a batch, with their number; equal ones (of a document) are one."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = ids(batch.column("doc_id"))
+            found = []
             for piece in H.pieces(batch.column("text")):
                 a = Anchored(piece, length)
+                found.append((a.head, a.context, docs[piece.first + a.text]))
+            if found:
+                head, context, doc = (np.concatenate(x) for x in zip(*found))
+                order = np.lexsort((doc, context, head))
+                head, context, doc = head[order], context[order], doc[order]
+                new = np.ones(len(head), bool)
+                new[1:] = (head[1:] != head[:-1]) | (context[1:] != context[:-1]) | (by_document & (doc[1:] != doc[:-1]))
+                first = np.flatnonzero(new)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(H.signed(a.head)), pa.array(H.signed(a.context)), pa.array(docs[piece.first + a.text])],
-                    ["head", "context", "doc"])
+                    [pa.array(H.signed(head[first])), pa.array(H.signed(context[first])), pa.array(doc[first]),
+                     pa.array(np.diff(np.append(first, len(head))))], ["head", "context", "doc", "places"])
     return read
 
 
+ENTRY = "head long, context long, doc long, places long"
+
+
 class SuffixLevels:
-    """A family of sorted suffix arrays below ``path``."""
+    """A family of sorted suffix arrays below ``path``.
+
+    Each array is a table bucketed by head and sorted by head and context, so
+    arrays are merged bucket by bucket without another shuffle.
+    """
 
     def __init__(self, spark: SparkSession, path: str, length: int = 400):
         self.spark, self.path, self.length = spark, path, length
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.name = f"suffixes_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
         #: Number and size of each level, largest first.
         self.levels: list[tuple[int, int]] = []
         self.made = 0
 
     def _level(self, number: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/level-{number}")
+        return self.spark.table(f"{self.name}_{number}")
 
     def _write(self, entries: DataFrame) -> tuple[int, int]:
         """Write a sorted array and return its number and size."""
         self.made += 1
         (entries.groupBy("head", "context").agg(F.sum("places").alias("places"), F.min("doc").alias("doc"))
-         .sortWithinPartitions("head", "context").write.parquet(f"{self.path}/level-{self.made}"))
+         .write.format("parquet").bucketBy(self.buckets, "head").sortBy("head", "context")
+         .option("path", f"{self.path}/level-{self.made}").saveAsTable(f"{self.name}_{self.made}"))
         return self.made, self._level(self.made).count()
 
+    def _merged(self, numbers: list[int]) -> DataFrame:
+        return reduce(DataFrame.unionByName, map(self._level, numbers))
+
     def add(self, documents: DataFrame) -> None:
         """Index a batch of documents (doc_id, text) and note which suffixes repeat.
 
-        What the batch shares with itself or with earlier levels is written
-        as one table of repeated suffixes per batch.
+        The heads that the batch shares with itself or with earlier levels are
+        written as one table per batch.
         """
         entries = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                   .mapInArrow(_suffixes(self.length), "head long, context long, doc long")
-                   .withColumn("places", F.lit(1).cast("long")))
+                   .mapInArrow(_suffixes(self.length), ENTRY).repartition(self.buckets, "head"))
         new = self._write(entries)
-        fresh = self._level(new[0])
-        self._scan(fresh.withColumn("new", F.lit(True)), new[0])
+        fresh = self._level(new[0]).select("head", "places", F.lit(True).alias("new"))
+        merged = reduce(DataFrame.unionByName, (
+            self._level(n).select("head", "places", F.lit(False).alias("new")) for n, _ in self.levels), fresh)
+        (merged.groupBy("head").agg(F.sum("places").alias("places"), F.max("new").alias("new"))
+         .where("new and places > 1").select("head").write.parquet(f"{self.path}/repeats/batch={new[0]}"))
         self.levels.append(new)
         while len(self.levels) > 1 and self.levels[-2][1] < 2 * self.levels[-1][1]:
             one, other = self.levels.pop(), self.levels.pop()
-            self.levels.append(self._write(self._level(one[0]).unionByName(self._level(other[0]))))
-
-    def _scan(self, fresh: DataFrame, number: int) -> None:
-        """Merge the new array with every level; keep heads that now begin at two places."""
-        merged = fresh
-        for level, _ in self.levels:
-            merged = merged.unionByName(self._level(level).withColumn("new", F.lit(False)))
-        (merged.groupBy("head").agg(F.sum("places").alias("places"), F.max("new").alias("new"))
-         .where("new and places > 1").select("head").write.parquet(f"{self.path}/repeats-{number}"))
-        self.scans = getattr(self, "scans", []) + [number]
+            self.levels.append(self._write(self._merged([one[0], other[0]])))
 
     def repeats(self) -> DataFrame:
         """Entries whose first bytes repeat, by context.
@@ -136,14 +154,13 @@ class SuffixLevels:
         says that another context begins alike, so that single strings may
         repeat; ``doc`` is the document that lends its strings to the lookup.
         """
-        heads = self.spark.read.parquet(*(f"{self.path}/repeats-{n}" for n in self.scans)).distinct()
-        entries = self._level(self.levels[0][0])
-        for level, _ in self.levels[1:]:
-            entries = entries.unionByName(self._level(level))
-        entries = entries.groupBy("head", "context").agg(F.sum("places").alias("places"), F.min("doc").alias("doc"))
-        contexts = entries.groupBy("head").agg(F.count("*").alias("contexts"))
-        return (entries.join(heads, "head").join(contexts, "head")
-                .select("head", "context", "doc", (F.col("places") > 1).alias("whole"), (F.col("contexts") > 1).alias("mixed")))
+        heads = self.spark.read.parquet(f"{self.path}/repeats").select("head").distinct()
+        entries = (self._merged([n for n, _ in self.levels]).groupBy("head", "context")
+                   .agg(F.sum("places").alias("places"), F.min("doc").alias("doc")))
+        contexts = self._merged([n for n, _ in self.levels]).groupBy("head").agg(
+            (F.min("context") != F.max("context")).alias("mixed"))
+        return (entries.join(contexts, "head").join(heads, "head", "left_semi")
+                .select("head", "context", "doc", (F.col("places") > 1).alias("whole"), "mixed"))
 
 
 def without_repeats(documents: DataFrame, length: int = 400, batches: int = 3) -> DataFrame:
@@ -166,11 +183,10 @@ def without_repeats(documents: DataFrame, length: int = 400, batches: int = 3) -
 
 def _removed(texts: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
     id_ = F.coalesce("doc_id", F.lit(int(NO_ID)))
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # Which suffixes of each document are among the repeated ones. A kind is 1
     # for whole contexts, 2 for strings to look up and 3 for both.
-    places = texts.mapInArrow(_suffixes(length), "head long, context long, doc long").distinct()
+    places = texts.mapInArrow(_suffixes(length, by_document=True), ENTRY).select("head", "context", "doc")
     kind = (F.col("whole").cast("int") + F.when(F.col("mixed") & (~F.col("whole") | (F.col("doc") == F.col("first_doc"))), 2)
             .otherwise(0))
     live = (places.join(repeats.withColumnRenamed("doc", "first_doc"), ["head", "context"]).withColumn("kind", kind)
@@ -181,7 +197,7 @@ def _removed(texts: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
     def chosen(a: Anchored, piece: H.Texts, contexts: pa.Array, kinds: pa.Array) -> np.ndarray:
         """The kind of each anchor's context in its document, or 0."""
         mine, kind = (c.slice(piece.first, len(piece)) for c in (contexts, kinds))
-        count = np.array([0 if n is None else n for n in pa.compute.list_value_length(mine).to_pylist()], np.int64)
+        count = np.array([0 if n is None else n for n in pc.list_value_length(mine).to_pylist()], np.int64)
         found = among(a.text, a.context, mine.flatten().to_numpy(zero_copy_only=False).view(np.uint64),
                       np.concatenate(([0], np.cumsum(count))))
         flat = np.append(kind.flatten().to_numpy(zero_copy_only=False), 0).astype(np.int64)
