@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import hashing as H
+from cartwheel.llm.rows import without
 
 SEED = 4
 STRETCH, RAREST = 8, 2
@@ -188,5 +189,4 @@ def leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.5) -
 
 def clean(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.5) -> DataFrame:
     """The documents without those that hold a benchmark item."""
-    bad = leaks(documents, benchmark, similarity).select(F.col("doc_id").alias("_leak")).distinct()
-    return documents.join(bad, F.col("doc_id").cast("long") == F.col("_leak"), "left_anti")
+    return without(documents, leaks(documents, benchmark, similarity))

@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwheel.llm.rows import whole
 from cartwheel.session import checkpoint_root, work_dir
 
 DIGEST = "text_sha256"
@@ -67,12 +68,14 @@ class DigestIndex:
     def new_documents(self, documents: DataFrame) -> DataFrame:
         """Append the texts that are new and return only the rows that stay."""
         self.add(documents)
-        held = self.rows().withColumnsRenamed({DIGEST: "_digest", "keep_id": "_keep_id"})
-        stays = (documents.withColumn("_text_digest", digest(F.col("text").cast("string")))
-                 .join(held, (F.col("_text_digest") == F.col("_digest"))
-                       & F.col("doc_id").cast("long").eqNullSafe(F.col("_keep_id"))))
-        copy = F.row_number().over(Window.partitionBy("_digest").orderBy(F.lit(1)))
-        return stays.withColumn("_copy", copy).where("_copy = 1").select(*documents.columns)
+        # Digest and id together spread a large group of copies over many tasks.
+        held = self.rows().select(F.xxhash64(DIGEST, "keep_id").alias("held"), DIGEST, "keep_id")
+        rows = whole(documents, id=F.col("doc_id").cast("long"), text_digest=digest(F.col("text").cast("string")))
+        same = (F.col("text_digest") == F.col(DIGEST)) & (
+            (F.col("id") == F.col("keep_id")) | (F.col("id").isNull() & F.col("keep_id").isNull()))
+        copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(1)))
+        return (rows.withColumn("key", F.xxhash64("text_digest", "id")).join(held, (F.col("key") == F.col("held")) & same)
+                .withColumn("copy", copy).where("copy = 1").select("row.*"))
 
 
 def exact_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:

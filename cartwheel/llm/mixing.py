@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.llm.rows import whole
 from cartwheel.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -101,14 +102,15 @@ def mixture(documents: DataFrame, weights: list[int], share: float = 1.5, repeat
     also share one decision, that of the row with most words taken.
     """
     taken = (mixed(documents, weights, share, repeats, seed)
-             .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"))
-             .agg(F.max("taken").alias("_taken")).where("_taken > 0"))
-    text, left = F.col("text").cast("string"), F.col("_taken") - (F.col("epoch") - 1) * F.col("_size")
+             .groupBy(F.col("doc_id").alias("of"), F.col("source").alias("of_source"), F.col("size").alias("of_size"))
+             .agg(F.max("taken").alias("taken")).where("taken > 0"))
+    text = F.col("text").cast("string")
+    rows = whole(documents, id=F.col("doc_id").cast("long"), source=F.col("source").cast("string"), size=word_count(text))
+    text, left = F.col("row.text").cast("string"), F.col("taken") - (F.col("number") - 1) * F.col("size")
     pieces = F.regexp_extract_all(text, F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
-    cut = F.when(left < F.col("_size"), F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), "")).otherwise(text)
-    return (documents.drop("epoch").withColumn("_words", word_count(text))
-            .join(taken, F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
-                  & F.col("source").cast("string").eqNullSafe(F.col("_source")) & (F.col("_words") == F.col("_size")))
-            .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
-            .withColumn("text", cut)
-            .select(*[c for c in documents.columns if c != "epoch"], "epoch"))
+    cut = F.when(left < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), "")).otherwise(text)
+    return (rows.join(taken, F.col("id").eqNullSafe(F.col("of")) & F.col("source").eqNullSafe(F.col("of_source"))
+                      & (F.col("size") == F.col("of_size")))
+            .withColumn("number", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+            .select(*(cut.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c != "epoch"),
+                    F.col("number").alias("epoch")))

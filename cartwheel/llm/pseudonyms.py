@@ -8,8 +8,8 @@ is one-to-one: equal values get equal pseudonyms in every document, different
 values stay different, and whoever has the key can undo it with ``restored``.
 
 Separators stay where they are. What a format fixes is kept valid: check
-digits are computed anew, dates become real dates between 1800 and 2199, and
-addresses become real addresses.
+digits are computed anew, dates become real dates between 1800 and 2199 (with
+two digits for day and month), and addresses become real addresses.
 
 Everything is built from column expressions. Null texts stay null. A candidate
 that fails its check is left alone.
@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.rows import whole
+
 ROUNDS = 8
 #: Days from 1800-01-01 to 2199-12-31: the Gregorian calendar repeats after 400 years.
 FIRST_DAY, DAYS = "1800-01-01", 146_097
@@ -179,13 +181,13 @@ def pseudonymised(documents: DataFrame, secret: str, inverse: bool = False) -> D
     some = text.rlike(r"\d")
     found = F.when(some, F.regexp_extract_all(text, F.lit(f"({CANDIDATE})"), F.lit(1)))
     new = F.transform(found, lambda v: pseudonym(v, secret, inverse))
-    between = F.split(text, CANDIDATE)
-    whole = F.when(F.size("_new") > 0, F.array_join(F.zip_with(
-        between, F.col("_new"), lambda t, v: F.concat(F.coalesce(t, F.lit("")), F.coalesce(v.value, F.lit("")))), ""))
-    kept = [c for c in documents.columns if c not in ("text", "pseudonyms")]
-    return documents.withColumn("_new", new).select(
-        *kept, F.coalesce(whole, text).alias("text"),
-        F.when(text.isNotNull(), F.filter(F.coalesce("_new", F.array()), lambda v: v.kind.isNotNull())).alias("pseudonyms"))
+    between = F.when(some, F.split(text, CANDIDATE))
+    joined = F.when(F.size("new") > 0, F.array_join(F.zip_with(
+        "between", "new", lambda t, v: F.concat(F.coalesce(t, F.lit("")), F.coalesce(v.value, F.lit("")))), ""))
+    kept = F.filter(F.coalesce("new", F.array()), lambda v: v.kind.isNotNull())
+    return whole(documents, old=text, new=new, between=between).select(
+        *(F.col("row")[c].alias(c) for c in documents.columns if c not in ("text", "pseudonyms")),
+        F.coalesce(joined, "old").alias("text"), F.when(F.col("old").isNotNull(), kept).alias("pseudonyms"))
 
 
 def restored(documents: DataFrame, secret: str) -> DataFrame:

@@ -163,11 +163,11 @@ class SuffixLevels:
                 .select("head", "context", "doc", (F.col("places") > 1).alias("whole"), "mixed"))
 
 
-def without_repeats(documents: DataFrame, length: int = 400, batches: int = 3) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = 400, shares: tuple[int, ...] = (10, 2, 1, 1)) -> DataFrame:
     """Documents without the bytes of strings that also stand elsewhere.
 
-    Needs doc_id and text. The documents are indexed in ``batches`` parts by
-    a hash of doc_id. Every string of ``length`` bytes that begins at two
+    Needs doc_id and text. The documents are indexed in batches with these
+    ``shares``, as a corpus grows: a first load, then smaller additions. Every string of ``length`` bytes that begins at two
     places, in one document or in different ones, is removed at both. Returns
     one row per row of ``documents``: doc_id, n_bytes, n_removed, n_spans
     (unbroken removed runs), kept (the remaining bytes, joined) and kept_sha256.
@@ -175,9 +175,10 @@ def without_repeats(documents: DataFrame, length: int = 400, batches: int = 3) -
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     family = SuffixLevels(spark, work_dir(spark, "suffixes"), length)
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    for i in range(batches):
-        family.add(texts.where(part == i))
+    part, start = F.pmod(F.xxhash64("doc_id"), F.lit(sum(shares))), 0
+    for share in shares:
+        family.add(texts.where((part >= start) & (part < start + share)))
+        start += share
     return _removed(texts, family.repeats(), length)
 
 
@@ -186,10 +187,10 @@ def _removed(texts: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
 
     # Which suffixes of each document are among the repeated ones. A kind is 1
     # for whole contexts, 2 for strings to look up and 3 for both.
-    places = texts.mapInArrow(_suffixes(length, by_document=True), ENTRY).select("head", "context", "doc")
+    places = texts.mapInArrow(_suffixes(length, by_document=True), ENTRY).select("context", "doc")
     kind = (F.col("whole").cast("int") + F.when(F.col("mixed") & (~F.col("whole") | (F.col("doc") == F.col("first_doc"))), 2)
             .otherwise(0))
-    live = (places.join(repeats.withColumnRenamed("doc", "first_doc"), ["head", "context"]).withColumn("kind", kind)
+    live = (places.join(repeats.drop("head").withColumnRenamed("doc", "first_doc"), "context").withColumn("kind", kind)
             .where("kind > 0").groupBy("doc").agg(
                 F.collect_list(F.struct("context", "kind")).alias("live"))
             .select(F.col("doc").alias("live_id"), F.col("live.context").alias("contexts"), F.col("live.kind").alias("kinds")))

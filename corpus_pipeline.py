@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.llm import decontamination, mixing, toxicity
 from cartwheel.llm.exact_duplicates import DigestIndex
 from cartwheel.llm.near_duplicates import near_duplicates
+from cartwheel.llm.rows import without
 from cartwheel.session import work_dir
 
 #: Weights of the sources in the mix, in turn by name.
@@ -30,8 +31,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies; those without an id stay."""
-    copies = near_duplicates(docs).where("not kept").selectExpr("doc_id as _copy").distinct()
-    return docs.join(copies, docs["doc_id"].cast("long") == copies["_copy"], "left_anti")
+    return without(docs, near_duplicates(docs).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
