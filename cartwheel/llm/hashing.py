@@ -58,7 +58,7 @@ class Texts:
         return len(self.bounds) - 1
 
 
-def pieces(column: pa.Array, size: int = 1 << 20) -> Iterator[Texts]:
+def pieces(column: pa.Array, size: int = 1 << 18) -> Iterator[Texts]:
     """The texts of a column in order, about ``size`` bytes at a time; null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
