@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.parsing import LOAD_TS
+from cartwheel.functions.parsing import LOAD_TS, parse_money
 from cartwheel.operators import clicks, facts, scd2
 from cartwheel.operators.changes import checked_ops, entries
 from cartwheel.schemas import USER_COLUMNS
@@ -66,6 +66,16 @@ class Curated:
     def fact(self) -> DataFrame:
         return self.fact_orders()
 
+    @cached_property
+    def order_amounts(self) -> DataFrame:
+        """Latest orders with parsed amounts, for reports that need no user columns."""
+        return self.latest_orders().select(
+            "order_id", "user_id", "order_date", parse_money("total_amount").alias("total_amount"), "order_status")
+
+    @cached_property
+    def completed_orders(self) -> DataFrame:
+        return self.order_amounts.where(F.col("order_status") == "completed")
+
     @cached_property
     def completed(self) -> DataFrame:
         return self.fact.where(F.col("order_status") == "completed")

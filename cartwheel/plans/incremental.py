@@ -180,8 +180,10 @@ def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
         new_fact = with_day(facts.enrich(
             new_state.where(F.col("op") != "D").select(*ORDER_COLUMNS), current_users),
             "order_date")
-        state_table.publish(kept_state.unionByName(new_state), replace_days=months)
+        # Facts first: after a stop in between, the old state still shows the
+        # batch as fresh, and a rerun merges it again with the same result.
         fact_table.publish(fact.unionByName(new_fact), replace_days=days)
+        state_table.publish(kept_state.unionByName(new_state), replace_days=months)
         return days
     finally:
         for df in cached:

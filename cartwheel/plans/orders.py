@@ -38,7 +38,7 @@ def fact_orders_ignore_deletes(spark: SparkSession, root: str) -> DataFrame:
 
 def order_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Orders and average value per status, largest status first."""
-    f = Curated(spark, root).fact
+    f = Curated(spark, root).order_amounts
     avg = F.round(F.try_divide(F.sum("total_amount"), F.count("total_amount")), 2)
     return (f.groupBy("order_status")
             .agg(F.count(F.lit(1)).alias("count"), avg.cast("decimal(14,2)").alias("avg_value"))
@@ -105,7 +105,7 @@ def order_changes_validate(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Completed orders, buying customers, revenue and average order value per day."""
-    f = Curated(spark, root).completed.where(F.col("order_date").isNotNull())
+    f = Curated(spark, root).completed_orders.where(F.col("order_date").isNotNull())
     revenue = F.sum("total_amount").cast(MONEY)
     return (f.groupBy(F.to_date("order_date").alias("order_day"))
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -175,7 +175,7 @@ def top_users_by_revenue(spark: SparkSession, root: str, n: int = 100) -> DataFr
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of each month's buyers with two or more completed orders that month."""
-    f = Curated(spark, root).completed.where(
+    f = Curated(spark, root).completed_orders.where(
         F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
     per_buyer = (f.groupBy(F.trunc(F.to_date("order_date"), "month").alias("month"), "user_id")
                  .agg(F.count(F.lit(1)).alias("n")))
@@ -187,7 +187,6 @@ def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
 def order_completion_latency(spark: SparkSession, root: str) -> DataFrame:
     """Hours from placement to completion, per completion day, from the order log."""
     log = Curated(spark, root).order_log
-    log = log.dropDuplicates(["order_id", "change_seq"])
     first_pending = (log.where(F.col("op").isin("I", "U") & (F.col("order_status") == "pending"))
                      .groupBy("order_id").agg(F.min("change_seq").alias("pending_seq")))
     completions = (log.where((F.col("op") == "U") & (F.col("order_status") == "completed"))
@@ -207,7 +206,7 @@ def order_completion_latency(spark: SparkSession, root: str) -> DataFrame:
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Units and line revenue of completed orders per product category."""
     c = Curated(spark, root)
-    lines = c.raw.order_items.join(c.completed.select("order_id"), "order_id", "left_semi")
+    lines = c.raw.order_items.join(c.completed_orders.select("order_id"), "order_id", "left_semi")
     products = c.raw.products.select("product_id", "category")
     priced = F.col("quantity") * F.col("price_at_time")
     return (lines.join(products, "product_id", "left")
@@ -222,7 +221,7 @@ def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
     c = Curated(spark, root)
     users = c.users_scd2.groupBy("user_id").agg(
         F.max(F.col("expiration_date").isNull()).alias("has_open"))
-    joined = c.fact.select("order_id", "user_id").join(users, "user_id", "left")
+    joined = c.latest_orders().select("order_id", "user_id").join(users, "user_id", "left")
     reason = (F.when(F.col("user_id").isNull(), "null_user")
               .when(F.col("has_open").isNull(), "unknown_user")
               .when(~F.col("has_open"), "deleted_user"))
@@ -253,7 +252,7 @@ def approx_order_amount_quantiles(spark: SparkSession, root: str,
     ``percentile_approx`` keeps a bounded-size sketch per month; with
     ``accuracy`` 10,000 the rank error is at most 0.01% of the month's count.
     """
-    f = Curated(spark, root).fact.where(
+    f = Curated(spark, root).order_amounts.where(
         F.col("order_date").isNotNull() & F.col("total_amount").isNotNull())
     q = F.percentile_approx(F.col("total_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (f.groupBy(F.trunc(F.to_date("order_date"), "month").alias("month"))
@@ -264,7 +263,7 @@ def approx_order_amount_quantiles(spark: SparkSession, root: str,
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The fact table's quality ruleset, one row per rule."""
-    return check_quality(Curated(spark, root).fact, FACT_ORDERS_RULES)
+    return check_quality(Curated(spark, root).order_amounts, FACT_ORDERS_RULES)
 
 
 def fact_orders_quality_gate(spark: SparkSession, root: str) -> DataFrame:

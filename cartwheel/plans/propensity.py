@@ -22,12 +22,11 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timedelta, timezone
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.parsing import parse_money
@@ -104,6 +103,19 @@ def model_pipeline() -> Pipeline:
     ])
 
 
+def probability(model: PipelineModel) -> Column:
+    """The fitted probability as an expression over the feature columns.
+
+    The scaling is folded in, so scoring ships numbers instead of the model.
+    """
+    _, scaler, regression = model.stages
+    total = F.lit(float(regression.intercept))
+    for name, weight, mean, spread in zip(FEATURES, regression.coefficients, scaler.mean, scaler.std):
+        if spread > 0:
+            total = total + (F.col(name) - F.lit(float(mean))) * F.lit(float(weight / spread))
+    return 1 / (1 + F.exp(-total))
+
+
 def churn_scores(spark: SparkSession, root: str, cutoff: datetime = TRAIN_CUTOFF,
                  now: datetime = LOG_END, seed: int = 42) -> tuple[DataFrame, float | None]:
     """(scores of current users, held-out AUC of the model)."""
@@ -120,9 +132,7 @@ def churn_scores(spark: SparkSession, root: str, cutoff: datetime = TRAIN_CUTOFF
         log.info("churn model held-out AUC %.3f", auc)
     current = features_at(c, now).join(
         scd2.current_rows(c.users_scd2).select("user_id"), "user_id", "left_semi")
-    scored = model.transform(current).select(
-        "user_id", "status", vector_to_array("probability")[1].alias("churn_score"),
-        *FEATURES)
+    scored = current.select("user_id", "status", probability(model).alias("churn_score"), *FEATURES)
     train.unpersist()
     return scored, auc
 

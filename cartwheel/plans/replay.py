@@ -12,7 +12,7 @@ a crash between publish and log is a replay the merges skip.
 from __future__ import annotations
 
 import os
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,9 @@ class Progress:
 
 
 def _day_rows(df: DataFrame, day: date) -> DataFrame:
-    return df.where(F.to_date("change_ts") == F.lit(day))
+    """The rows of a UTC day, by a time range that the scan can use."""
+    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+    return df.where((F.col("change_ts") >= F.lit(start)) & (F.col("change_ts") < F.lit(start + timedelta(days=1))))
 
 
 def replay_user_history(spark: SparkSession, root: str, warehouse: str,

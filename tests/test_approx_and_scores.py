@@ -71,4 +71,4 @@ def test_churn_scores_cover_current_users(spark, root):
     current = {r.user_id for r in users.current_users(spark, root).collect()}
     assert {r.user_id for r in rows} == current
     assert all(0.0 <= r.churn_score <= 1.0 for r in rows)
-    assert auc is None or 0.0 <= auc <= 1.0
+    assert auc > 0.6
