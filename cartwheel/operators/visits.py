@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.asof import DAY_MICROS
+# Default time bucket: ten minutes, in microseconds.
+BUCKET_MICROS = 600 * 1_000_000
 
 
 def visit_starts(events: DataFrame, key: str, time: str, gap_seconds: int,
-                 bucket_micros: int = DAY_MICROS, out: str = "visit_start") -> DataFrame:
+                 bucket_micros: int = BUCKET_MICROS, out: str = "visit_start") -> DataFrame:
     """Add ``out``: the start time of the visit each event belongs to.
 
     Events need non-null key and time. Consecutive events of a key belong to

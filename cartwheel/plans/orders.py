@@ -266,12 +266,6 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return check_quality(Curated(spark, root).order_amounts, FACT_ORDERS_RULES)
 
 
-def fact_orders_quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Rules of the fact table's ruleset that failed; no rows means the gate passes."""
-    return quality_report(spark, root).where(~F.col("passed"))
-
-
-
 # Reference SQL (DuckDB dialect, session time zone UTC) stating what the
 # reports above return, over views named like the raw tables. Tests compare
 # each report with its statement.

@@ -20,10 +20,15 @@ JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 JSON_OPTIONS = {"recursiveFileLookup": "true", "timeZone": "UTC",
                 "timestampFormat": JSON_TIME_FORMAT}
 
-# One flat JSON object: outside string literals no braces occur; a string
-# literal is quotes around non-quote, non-backslash runs or escape pairs.
-# Possessive quantifiers keep the JVM matcher from backtracking.
-FLAT_OBJECT_PATTERN = r'\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\}'
+# One JSON object, with up to two levels of objects inside it. Braces in string
+# literals don't count; a literal is quotes around non-quote, non-backslash runs or
+# escape pairs. Possessive quantifiers keep the JVM matcher from backtracking.
+_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT = r'\{(?:[^"{}]++|' + _TEXT + r')*+\}'
+_NESTED = r'\{(?:[^"{}]++|' + _TEXT + '|' + _FLAT + r')*+\}'
+OBJECT_PATTERN = r'\{(?:[^"{}]++|' + _TEXT + '|' + _NESTED + r')*+\}'
+# What a broken record leaves: text up to the next opening brace.
+BROKEN_PATTERN = r'\{[^{]*+|[^{\s][^{]*+'
 
 
 def read_events(spark: SparkSession, path: str, schema: StructType | None = CLICK_EVENT,
@@ -48,15 +53,18 @@ def read_concatenated_events(spark: SparkSession, path: str,
 
     Each line is split into objects where one object closes and the next
     opens outside any string value (braces or ``}{`` inside strings never
-    split), then every object is parsed with ``schema``. Runs entirely in
-    the JVM: a regex extraction, an explode and ``from_json``.
+    split), then every object is parsed with ``schema``. What remains of a
+    broken record becomes a row of nulls, and so a reject downstream; add a
+    string field ``_corrupt_record`` to ``schema`` to get its text. Runs
+    entirely in the JVM: a regex extraction, an explode and ``from_json``.
     """
     ensure_utc(spark)
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
     objects = lines.select(F.explode(F.regexp_extract_all(
-        "value", F.lit(FLAT_OBJECT_PATTERN), 0)).alias("obj"))
-    parsed = objects.select(F.from_json(
-        "obj", schema, {"timeZone": "UTC", "timestampFormat": JSON_TIME_FORMAT}).alias("e"))
+        "value", F.lit(f"{OBJECT_PATTERN}|{BROKEN_PATTERN}"), 0)).alias("obj"))
+    parsed = objects.select(F.from_json("obj", schema, {
+        "timeZone": "UTC", "timestampFormat": JSON_TIME_FORMAT,
+        "columnNameOfCorruptRecord": "_corrupt_record"}).alias("e"))
     return parsed.select("e.*")
 
 

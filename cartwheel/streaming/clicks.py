@@ -13,7 +13,11 @@ The stream is processed with ``foreachBatch``. Every micro-batch (epoch):
    a partial version of the sessions table (other days keep their files,
    and readers see either the old or the new version);
 4. optionally writes a snapshot of the funnel (by referrer or device);
-5. commits by appending (epoch, folders) to a small commit log.
+5. commits by appending (stream, epoch, folders) to a small commit log.
+
+Epochs count from 0 in every checkpoint, so a commit names the stream that its
+checkpoint identifies. A stream with a new checkpoint goes on from the tables as
+they are; events that it reads again are dropped as repeats.
 
 Steps 2-4 are recomputations, not increments, so an epoch replayed after a
 failure (Spark re-runs the last uncommitted epoch from the checkpoint)
@@ -24,7 +28,6 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +38,8 @@ from cartwheel.operators.funnel import funnel
 from cartwheel.schemas import CLICK_EVENT, SESSIONS_TABLE, with_day_field
 from cartwheel.sinks.tables import VersionedTable, with_day
 
-COMMIT_SCHEMA = StructType([StructField("epoch", LongType()), StructField("events", StringType()),
+COMMIT_SCHEMA = StructType([StructField("number", LongType()), StructField("stream", StringType()),
+                            StructField("epoch", LongType()), StructField("events", StringType()),
                             StructField("rejects", StringType()), StructField("funnel", StringType())])
 
 
@@ -54,15 +58,17 @@ class ClickStreamState:
         self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").json(self.commit_path)
         return self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_path).collect()
 
-    def _folders(self, kind: str, before: int | None = None) -> list[str]:
-        return [r[kind] for r in self._commits() if before is None or r["epoch"] < before]
+    def _folders(self, kind: str) -> list[str]:
+        return [r[kind] for r in self._commits()]
 
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
-        """Union of epoch folders, each read as its own partitioned table."""
+        """The rows of some epochs' folders, in one scan."""
         if not folders:
             return self.spark.createDataFrame([], schema)
-        return reduce(DataFrame.unionByName,
-                      [self.spark.read.schema(schema).parquet(f) for f in folders])
+        # A table's folders share one parent, below which they are partitions.
+        with_attempt = StructType([*schema.fields, StructField("attempt", StringType())])
+        return (self.spark.read.schema(with_attempt).option("basePath", os.path.dirname(folders[0]))
+                .parquet(*folders).drop("attempt"))
 
     # Outputs ---------------------------------------------------------------
     EVENTS = with_day_field(StructType([*CLICK_EVENT.fields,
@@ -79,27 +85,29 @@ class ClickStreamState:
 
     def funnel(self) -> DataFrame:
         """The funnel snapshot of the last committed epoch (or one from the sessions)."""
-        folders = [r["funnel"] for r in sorted(self._commits(), key=lambda r: r["epoch"])
+        folders = [r["funnel"] for r in sorted(self._commits(), key=lambda r: r["number"])
                    if r["funnel"]]
         if not folders:
             return funnel(self.sessions.read(), self.funnel_by or "referrer")
         return self.spark.read.parquet(folders[-1])
 
     # Micro-batch -----------------------------------------------------------
-    def process(self, batch: DataFrame, epoch: int) -> None:
+    def process(self, batch: DataFrame, epoch: int, stream: str = "") -> None:
+        """Take in one epoch of a stream, unless it is committed already."""
         commits = self._commits()
-        if any(r["epoch"] == epoch for r in commits):
+        if any((r["stream"], r["epoch"]) == (stream, epoch) for r in commits):
             return
-        earlier = [r["events"] for r in commits if r["epoch"] < epoch]
+        number = len(commits)
+        earlier = [r["events"] for r in commits]
         seen = self._read(earlier, self.EVENTS).select("event_id")
         survivors = clicks.dedupe_events(batch).join(seen, "event_id", "left_anti")
         attempt = uuid.uuid4().hex[:8]
-        events_dir = os.path.join(self.root, "events", f"epoch-{epoch:06d}-{attempt}")
+        events_dir = os.path.join(self.root, "events", f"attempt={number:06d}-{attempt}")
         (with_day(survivors, "event_time", "event_day").hint("rebalance", "event_day")
          .write.partitionBy("event_day").parquet(events_dir))
-        fresh = self.spark.read.schema(self.EVENTS).parquet(events_dir)
+        fresh = self._read([events_dir], self.EVENTS)
 
-        rejects_dir = os.path.join(self.root, "rejects", f"epoch-{epoch:06d}-{attempt}")
+        rejects_dir = os.path.join(self.root, "rejects", f"attempt={number:06d}-{attempt}")
         no_id = batch.where(F.col("event_id").isNull()).select(
             *CLICK_EVENT.fieldNames(), F.lit("null_event_id").alias("reason"))
         bad_time = fresh.where(F.col("event_time").isNull()).select(
@@ -116,9 +124,9 @@ class ClickStreamState:
         if self.funnel_by:
             # The funnel is small (one row per referrer or device): a full
             # snapshot per epoch keeps it current and readable.
-            funnel_dir = os.path.join(self.root, "funnel", f"epoch-{epoch:06d}-{attempt}")
+            funnel_dir = os.path.join(self.root, "funnel", f"attempt={number:06d}-{attempt}")
             funnel(self.sessions.read(), self.funnel_by).coalesce(1).write.parquet(funnel_dir)
-        self.spark.createDataFrame([(epoch, events_dir, rejects_dir, funnel_dir)], COMMIT_SCHEMA) \
+        self.spark.createDataFrame([(number, stream, epoch, events_dir, rejects_dir, funnel_dir)], COMMIT_SCHEMA) \
             .coalesce(1).write.mode("append").json(self.commit_path)
 
 
@@ -127,6 +135,12 @@ def start_click_stream(events: DataFrame, state: ClickStreamState, checkpoint: s
     """Start the click stream query; ``trigger`` as for ``DataStreamWriter.trigger``
     (default: a micro-batch every 60 seconds)."""
     trigger = trigger or {"processingTime": "60 seconds"}
-    return (events.writeStream.foreachBatch(state.process)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        # Spark notes the stream's id in the checkpoint before the first epoch.
+        stream = state.spark.read.json(os.path.join(checkpoint, "metadata")).first()["id"]
+        state.process(batch, epoch, stream)
+
+    return (events.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())

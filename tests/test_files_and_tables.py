@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartwheel.schemas import CLICK_EVENT, USER_CHANGE_FILE, USER_SNAPSHOT
 from cartwheel.sinks.tables import VersionedTable, append_table, ensure_table, read_partitioned
@@ -107,6 +108,17 @@ def test_concatenated_objects_split_only_outside_strings(spark, scratch):
     assert [f.name for f in CLICK_EVENT.fields] == rows[0].__fields__
 
 
+def test_broken_concatenated_records_become_rejects(spark, scratch):
+    # Made-up records, corrupted for the test: the second is cut off.
+    line = ('{"event_id":"e1","extra":{"a":{"b":1}}}{"event_id":"e2","user_id":"u'
+            '{"event_id":"e3"}{"event_id":"e4"}\n')
+    write(os.path.join(scratch, "cut", "part-0.gz"), line, zipped=True)
+    schema = StructType([*CLICK_EVENT.fields, StructField("_corrupt_record", StringType())])
+    rows = read_concatenated_events(spark, os.path.join(scratch, "cut"), schema).collect()
+    assert sorted(r.event_id for r in rows if r.event_id) == ["e1", "e3", "e4"]
+    assert [r._corrupt_record for r in rows if not r.event_id] == ['{"event_id":"e2","user_id":"u']
+
+
 def test_append_creates_once_and_prunes_by_day(spark, scratch):
     schema = "k string, day date"
     path = os.path.join(scratch, "t")
