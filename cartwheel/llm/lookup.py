@@ -48,9 +48,13 @@ def values(column: pa.Array, kind=np.uint64) -> tuple[np.ndarray, np.ndarray]:
     return data.copy().view(kind), (at - at[0]) // np.dtype(kind).itemsize
 
 
-def _packed(part: np.ndarray, known: bool, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each part, with its slices of the columns."""
-    order = np.argsort(part, kind="stable")
+def _packed(part: np.ndarray, known: bool, keys: np.ndarray, docs: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
+    """One row for each part, with its slices of the columns.
+
+    In order of documents, so that their repeated ids compress to almost nothing.
+    """
+    columns = (keys, docs, *more)
+    order = np.lexsort((docs, part))
     part = part[order]
     first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
     bounds = np.append(first, len(part))
