@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import hashing as H
-from cartwheel.llm.rows import without
+from cartwheel.llm.rows import small_batches, without
 
 SEED = 4
 STRETCH, RAREST = 8, 2
@@ -170,6 +170,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.5) -
     the document's words up to the end of the passage. A document that holds an
     item several times is listed once, with the best passage.
     """
+    small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
              .withColumn("words", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).where(F.col("words") >= SEED).distinct())

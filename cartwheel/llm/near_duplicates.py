@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm import hashing as H
 from cartwheel.llm.components import components
 from cartwheel.llm.lookup import ids, matches, values
+from cartwheel.llm.rows import small_batches
 from cartwheel.session import checkpoint_root
 
 SHINGLE = 5
@@ -190,6 +191,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
+    small_batches(spark)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = texts.where("doc_id is not null")

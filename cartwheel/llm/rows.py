@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,12 @@ def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
     dropped = ids.select(F.col("doc_id").alias("dropped")).distinct()
     return (whole(documents, id=F.col("doc_id").cast("long"))
             .join(dropped, F.col("id") == F.col("dropped"), "left_anti").select("row.*"))
+
+
+def small_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Send texts to Python workers in batches of about ``size``.
+
+    A worker and its executor each hold several batches at a time, so this
+    setting of the session bounds their memory, whatever the texts' lengths.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)

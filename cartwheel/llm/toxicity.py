@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import hashing as H
+from cartwheel.llm.rows import small_batches
 from cartwheel.session import checkpoint_root
 
 #: Lengths, in words, of the passages of which the most toxic one counts.
@@ -186,6 +187,7 @@ def scorer(documents: DataFrame, labels: DataFrame, sample: int = 5_000, express
     """Fit everything and return the function that scores some texts in a task."""
     spark = documents.sparkSession
     checkpoint_root(spark)
+    small_batches(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
              .groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.max("toxic").cast("int").alias("toxic")))
