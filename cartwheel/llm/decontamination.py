@@ -1,11 +1,12 @@
 """Find benchmark items that stand in training documents, also edited ones.
 
-1. Every four consecutive words of an item are a possible seed. One pass over
-   the corpus counts the documents that have each. Of every eight neighbouring
-   seeds the two rarest are kept, so common phrases don't lead anywhere while
-   every stretch of an item keeps some seeds, however often it was copied.
-2. A second pass finds the seeds in the documents. Seeds of one item that lie
-   about as far apart as in the item mark a passage.
+1. Every four consecutive words of an item are a seed. Seeds of one item that
+   lie in a document about as far apart as in the item mark a passage; a single
+   seed does so too, since an edited copy may have no other left.
+2. Common phrases mark many passages that are no copies. No alignment can score
+   more than the best stretch of the passage does when each word that the item
+   has anywhere gains a point and each other word costs one. Passages where even
+   that is too little are skipped, so frequent seeds stay cheap and no copy is lost.
 3. Smith-Waterman alignment compares the item with the passage, word by word:
    equal words gain a point; a changed, added or missing word costs one. The
    best local score over the item's length is the similarity.
@@ -13,7 +14,8 @@
 Items are sent to the tasks in blocks of bounded size, and each block is held
 against all documents. Words are compared with A-Z lower-cased. Items with
 fewer than four words are too short to tell a copy from chance and are left
-out, as are null and empty texts.
+out, as are null and empty texts. So are copies without four consecutive words
+of their item.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ from cartwheel.llm import hashing as H
 from cartwheel.llm.rows import small_batches, without
 
 SEED = 4
-STRETCH, RAREST = 8, 2
+#: Seeds found, and words of passages, that are looked at together, about.
+TOGETHER = 500_000
 #: Words of benchmark items that one block holds, about.
 BLOCK_WORDS = 1_000_000
 
@@ -48,27 +51,14 @@ class Items:
             items.append(piece.first + row)
             places.append(at - words.bounds[row])
             self.words += np.split(words.hashes, words.bounds[1:-1])
-        self._set(*(np.concatenate(x) for x in (keys, items, places)))
-
-    def _set(self, keys: np.ndarray, items: np.ndarray, places: np.ndarray) -> None:
+        keys, items, places = (np.concatenate(x) for x in (keys, items, places))
         order = np.lexsort((places, items, keys))
-        self.keys, self.items, self.places = keys[order], items[order], places[order]
-        self.distinct, self.first = np.unique(self.keys, return_index=True)
-        self.count = np.diff(np.append(self.first, len(self.keys)))
-
-    def keep_rare(self, documents: np.ndarray) -> None:
-        """Keep the rarest seeds of each stretch, from the number of documents with each distinct seed."""
-        often = np.repeat(documents, self.count)
-        order = np.lexsort((self.places, self.items))
-        often, items = often[order], self.items[order]
-        keep = np.zeros(len(order), bool)
-        edges = np.flatnonzero(np.concatenate(([True], items[1:] != items[:-1], [True])))
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            for at in range(a, b, STRETCH):
-                stretch = often[at:min(at + STRETCH, b)]
-                keep[at + np.argsort(stretch, kind="stable")[:RAREST]] = True
-        chosen = order[keep]
-        self._set(self.keys[chosen], self.items[chosen], self.places[chosen])
+        self.items, self.places = items[order], places[order]
+        self.distinct, self.first = np.unique(keys[order], return_index=True)
+        self.count = np.diff(np.append(self.first, len(keys)))
+        self.lengths = np.array([len(w) for w in self.words])
+        self.salt = H.mix(np.arange(1, len(self.words) + 1, dtype=np.uint64))
+        self.vocabulary = np.unique(np.concatenate(self.words) ^ np.repeat(self.salt, self.lengths))
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are seeds, and the place of each among the distinct seeds."""
@@ -76,6 +66,12 @@ class Items:
         at = np.flatnonzero(self.distinct[place] == hashes)
         return at, place[at]
 
+    def have(self, items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Whether each item has the word beside it."""
+        wanted = hashes ^ self.salt[items]
+        place = np.minimum(np.searchsorted(self.vocabulary, wanted), len(self.vocabulary) - 1)
+        return self.vocabulary[place] == wanted
+
 
 def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """The best local alignment's score, and the place in the passage after its last word.
@@ -97,65 +93,75 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _passages(items: Items, words: H.Words, similarity: float) -> Iterator[tuple[int, int, float, int]]:
-    """Text, item, similarity and end of the best passage of every pair that is similar enough."""
+def _groups(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive places whose sizes add up to about TOGETHER."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // TOGETHER)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+        yield slice(a, b)
+
+
+def _bounds(items: Items, item: np.ndarray, hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each passage, a score that its alignment with the item can't exceed."""
+    size = high - low
+    first = np.cumsum(size) - size
+    passage = np.repeat(np.arange(len(size)), size)
+    known = items.have(item[passage], hashes[np.arange(len(passage)) + (low - first)[passage]])
+    total = np.concatenate(([0], np.cumsum(np.where(known, 1, -1))))
+    # The lowest sum so far starts anew with each passage, as each is moved below all earlier ones.
+    down = passage * (2 * len(passage) + 1)
+    lowest = np.minimum.accumulate(total[:-1] - down) + down
+    return np.maximum.reduceat(total[1:] - lowest, first)
+
+
+def _candidates(items: Items, words: H.Words) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, item, first and last word of the passages that seeds mark."""
     at = H.whole_runs(words.bounds, SEED)
     row = words.text[at]
-    hit, seed = items.find(H.runs(words.hashes, SEED)[at])
-    if not len(hit):
-        return
-    count = items.count[seed]
-    entry = np.repeat(items.first[seed] - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
-    text, item = np.repeat(row[hit], count), items.items[entry]
-    start = np.repeat(at[hit], count) - items.places[entry]  # where the item would begin
-    order = np.lexsort((start, item, text))
-    text, item, start = text[order], item[order], start[order]
-    length = np.array([len(w) for w in items.words])[item]
-    new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] - start[:-1] > length[1:] // 2)
-    edges = np.append(np.flatnonzero(new), len(text))
+    hits, seeds = items.find(H.runs(words.hashes, SEED)[at])
+    for some in _groups(items.count[seeds]) if len(hits) else ():
+        hit, seed = hits[some], seeds[some]
+        count = items.count[seed]
+        entry = np.repeat(items.first[seed] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        text, item = np.repeat(row[hit], count), items.items[entry]
+        start = np.repeat(at[hit], count) - items.places[entry]  # where the item would begin
+        order = np.lexsort((start, item, text))
+        text, item, start = text[order], item[order], start[order]
+        length = items.lengths[item]
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] - start[:-1] > length[1:] // 2)
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(text)) - 1
+        text, item, n = text[first], item[first], length[first]
+        yield (text, item, np.maximum(words.bounds[text], start[first] - n // 2),
+               np.minimum(words.bounds[text + 1], start[last] + n + n // 2))
+
+
+def _passages(items: Items, words: H.Words, similarity: float) -> Iterator[tuple[int, int, float, int]]:
+    """Text, item, similarity and end of the best passage of every pair that is similar enough."""
     best: dict[tuple[int, int], tuple[float, int]] = {}
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        t, i, n = int(text[a]), int(item[a]), int(length[a])
-        low = max(int(words.bounds[t]), int(start[a]) - n // 2)
-        high = min(int(words.bounds[t + 1]), int(start[b - 1]) + n + n // 2)
-        score, end = alignment(items.words[i], words.hashes[low:high])
-        if score >= similarity * n and score / n > best.get((t, i), (0.0, 0))[0]:
-            best[t, i] = score / n, low + end - int(words.bounds[t])
+    for text, item, low, high in _candidates(items, words):
+        for some in _groups(high - low):
+            bound = _bounds(items, item[some], words.hashes, low[some], high[some])
+            for at in (np.flatnonzero(bound >= similarity * items.lengths[item[some]]) + some.start).tolist():
+                t, i, a, b = int(text[at]), int(item[at]), int(low[at]), int(high[at])
+                n = len(items.words[i])
+                score, end = alignment(items.words[i], words.hashes[a:b])
+                if score >= similarity * n and score / n > best.get((t, i), (0.0, 0))[0]:
+                    best[t, i] = score / n, a + end - int(words.bounds[t])
     for (t, i), (score, end) in best.items():
         yield t, i, score, end
 
 
 def _against(texts: DataFrame, items: Items, similarity: float) -> DataFrame:
-    context = texts.sparkSession.sparkContext
-    every = context.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(every.value.distinct), np.int64)
-        for batch in batches:
-            for piece in H.pieces(batch.column("text")):
-                words = H.words(piece, lower=True)
-                at = H.whole_runs(words.bounds, SEED)
-                hit, seed = every.value.find(H.runs(words.hashes, SEED)[at])
-                pairs = np.unique(words.text[at][hit] * len(total) + seed)
-                total += np.bincount(pairs % len(total), minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["seed", "docs"])
-
-    documents = np.zeros(len(items.distinct), np.int64)
-    for seed, docs in (texts.select("text").mapInArrow(count, "seed long, docs long")
-                       .groupBy("seed").agg(F.sum("docs")).collect()):  # as many as the block has seeds
-        documents[seed] = docs
-    items.keep_rare(documents)
-    rare = context.broadcast(items)
+    shared = texts.sparkSession.sparkContext.broadcast(items)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in H.pieces(batch.column("text")):
-                found = list(_passages(rare.value, H.words(piece, lower=True), similarity))
+                found = list(_passages(shared.value, H.words(piece, lower=True), similarity))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array([piece.first + f[0] for f in found], pa.int64())),
-                     pa.array([rare.value.ids[f[1]] for f in found], pa.int64()),
+                     pa.array([shared.value.ids[f[1]] for f in found], pa.int64()),
                      pa.array([f[2] for f in found], pa.float64()), pa.array([f[3] for f in found], pa.int64())],
                     ["doc_id", "item_id", "similarity", "end_word"])
 
