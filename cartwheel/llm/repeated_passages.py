@@ -1,11 +1,10 @@
 """Remove passages that an earlier document already has.
 
-Every document is parsed relative to all documents with a smaller doc_id: the
-parser walks over its words and, where 13 consecutive words also stand in a
-reference document, takes the longest factor that continues there. A factor
-ends where that reference stops agreeing; the windows that cross this boundary
-are looked up on their own, so a copy pieced together from several references
-is found whole. Words inside factors are removed.
+Every 13 consecutive words of a document are looked up among all documents with
+a smaller doc_id. Neighbouring hits that report the same document, the one with
+the smallest doc_id, are joined to a factor; so a factor may end although an
+earlier reference goes on. A copy pieced together from several references is
+found whole. Words inside factors are removed.
 
 The references are indexed in blocks of hashed windows, spread over the
 cluster. A first lookup narrows the work: of each 13 words the 5 consecutive
