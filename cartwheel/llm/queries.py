@@ -8,7 +8,7 @@ from cartwheel.llm import decontamination, licenses, mixing, page_text as pages
 from cartwheel.llm import exact_duplicates as exact
 from cartwheel.llm import near_duplicates as near
 from cartwheel.llm import pseudonyms as personal
-from cartwheel.llm import repeated_passages, suffix_levels, toxicity
+from cartwheel.llm import repeated_passages, suffix_levels, toxicity, vector_codes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return decontamination.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as codes of 16 bytes, with their errors."""
+    return vector_codes.compressed(_table(spark, folder, "embeddings"))
