@@ -91,26 +91,29 @@ def replies(conversations: DataFrame) -> DataFrame:
             .select("tree", "id", "parent", "role", "text", F.lit(None).cast("double").alias("score")))
 
 
-def _climbs(messages: DataFrame) -> list[DataFrame]:
-    """Tables of each message's ancestor 1, 2, 4, ... replies up.
+def _climbs(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Each message's ancestors 1, 2, 4, ... replies up, and the way to the first message.
 
-    Each has id, up (null beyond the first message), steps and score: number
-    and summed scores of the messages from this one up to, not including, ``up``.
+    The first tables have id and up, for messages with such an ancestor only.
+    The last has id, steps and score: number and summed scores of the messages
+    from the first one to this. Messages that reply to each other in a circle
+    are missing there.
     """
     known = messages.select(F.col("id").alias("up"))
     state = (messages.join(known, F.col("parent") == F.col("up"), "left")
              .select("id", "up", F.lit(1).cast("long").alias("steps"), F.coalesce("score", F.lit(0.0)).alias("score"))
              .checkpoint())
-    climbs, reach, total = [state], 1, state.count()
-    while reach <= total and not state.where("up is not null").isEmpty():
-        above = state.select(F.col("id").alias("via"), F.col("up").alias("next"), F.col("steps").alias("more"),
-                             F.col("score").alias("gain"))
-        state = (state.join(above, F.col("up") == F.col("via"), "left")
-                 .select("id", F.col("next").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-                         (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score")).checkpoint())
-        climbs.append(state)
+    done, live, climbs, reach, total = state.where("up is null"), state.where("up is not null"), [], 1, state.count()
+    while reach <= total and not live.isEmpty():
+        climbs.append(live.select("id", "up"))
+        above = done.unionByName(live).select(
+            F.col("id").alias("via"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("score").alias("gain"))
+        state = (live.join(above, F.col("up") == F.col("via"))
+                 .select("id", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"),
+                         (F.col("score") + F.col("gain")).alias("score")).checkpoint())
+        done, live = done.unionByName(state.where("up is null")), state.where("up is not null")
         reach *= 2
-    return climbs
+    return climbs, done.drop("up")
 
 
 def paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
@@ -121,25 +124,22 @@ def paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     smallest last id). Returns tree, path (id of the last message), path_score,
     position (from 0) and id.
     """
-    climbs = _climbs(messages)
+    climbs, ways = _climbs(messages)
     answered = messages.select(F.col("parent").alias("answered")).where("answered is not null").distinct()
-    # Messages that still have an ancestor after all climbs reply to each other in a circle.
-    leaves = (climbs[-1].where("up is null").join(answered, F.col("id") == F.col("answered"), "left_anti")
+    leaves = (ways.join(answered, F.col("id") == F.col("answered"), "left_anti")
               .join(messages.select("tree", F.col("id").alias("of")), F.col("id") == F.col("of"))
               .select("tree", F.col("id").alias("path"), (F.col("score") / F.col("steps")).alias("path_score"),
                       (F.col("steps") - 1).alias("position"), "id"))
     if branches is not None:
         best = Window.partitionBy("tree").orderBy(F.desc("path_score"), "path")
         leaves = leaves.withColumn("place", F.row_number().over(best)).where(F.col("place") <= branches).drop("place")
-    found = leaves
-    for number, climb in reversed(list(enumerate(climbs[:-1]))):
-        # Every message found so far, and the one 2**number replies above it.
-        up = climb.where("up is not null").select(F.col("id").alias("via"), "up")
-        here = F.struct("position", "id")
-        above = F.when(F.col("up").isNotNull(), F.struct((F.col("position") - 2**number).alias("position"), F.col("up").alias("id")))
-        found = (found.join(up, F.col("id") == F.col("via"), "left")
-                 .select("tree", "path", "path_score", F.explode(F.array_compact(F.array(here, above))).alias("at"))
-                 .select("tree", "path", "path_score", "at.*"))
+    found = leaves.checkpoint()
+    for number, climb in reversed(list(enumerate(climbs))):
+        # The ancestor 2**number replies above each message found so far.
+        up = climb.select(F.col("id").alias("via"), "up")
+        above = (found.where(F.col("position") >= 2**number).join(up, F.col("id") == F.col("via"))
+                 .select("tree", "path", "path_score", (F.col("position") - 2**number).alias("position"), F.col("up").alias("id")))
+        found = found.unionByName(above.checkpoint())
     return found
 
 
