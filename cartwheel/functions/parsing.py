@@ -48,6 +48,37 @@ def parse_money(text: Column | str, precision: int = 10, scale: int = 2) -> Colu
     return F.when(clean.rlike(MONEY_PATTERN), clean.try_cast(target))
 
 
+# Name of a change file: its capture time in UTC, to the millisecond.
+FILE_NAME_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{3})\.csv$"
+
+# One field of a CSV record with the comma before it: quoted, over commas and line
+# breaks and with inner quotes doubled, or plain up to the next comma.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+CSV_FIELD = rf',({_QUOTED}|[^,]*+)'
+CSV_RECORD = rf'\A(?:,(?:{_QUOTED}(?=,|\z)|(?!")[^,]*+))*+\z'
+
+
+def csv_fields(record: Column | str) -> Column:
+    """The fields of one CSV record as an array of text; empty fields are empty texts.
+
+    A field that starts with a double quote runs to its closing quote. Null if such
+    a field never closes or goes on after its closing quote, or if the record is
+    null. Quotes within plain fields are ordinary text.
+    """
+    record = F.concat(F.lit(","), F.col(record) if isinstance(record, str) else record)
+    fields = F.regexp_extract_all(record, F.lit(CSV_FIELD), F.lit(1))
+    plain = F.transform(fields, lambda f: F.when(
+        f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    return F.when(record.rlike(CSV_RECORD), plain)
+
+
+def parse_file_time(name: Column | str) -> Column:
+    """The capture time in a change file's name (yyyyMMdd-HHmmssSSS.csv); null for other names."""
+    name = F.col(name) if isinstance(name, str) else name
+    iso = F.regexp_replace(name, FILE_NAME_PATTERN, "$1-$2-$3T$4:$5:$6.$7Z")
+    return F.when(name.rlike(FILE_NAME_PATTERN), iso.try_cast("timestamp"))
+
+
 def parse_event_time(text: Column | str) -> Column:
     """Client time text (UTC, no offset) to a timestamp; null if it does not parse.
 

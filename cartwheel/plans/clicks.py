@@ -244,6 +244,8 @@ FROM ({_TIMED_SQL})
 GROUP BY user_id, session_id, date_trunc('hour', event_time), device, referrer
 """
 
+SESSIONS_BY_DAY_SQL = f"SELECT *, CAST(session_hour AS DATE) AS day FROM ({SESSIONS_SQL})"
+
 
 def _funnel_sql(sessions: str, by: str) -> str:
     return f"""

@@ -1,22 +1,21 @@
 """Incremental maintenance of the curated tables from new batches of changes.
 
-Each function merges a batch into published tables instead of rebuilding
-them, touching only the keys and day partitions the batch affects, and
-recognising changes it has already applied (so replays change nothing):
-
-* :func:`apply_user_batch` closes and opens user versions for users with
-  fresh changes and republishes the history.
+Each function merges a batch into stored tables instead of rebuilding them,
+touching only the partitions that the batch affects, and recognises changes it
+has already applied, so replays change nothing:
+
+* :func:`publish_user_batch` closes and opens versions of the users with fresh
+  changes. The history is split by a hash of the user id, so all versions of a
+  user lie in one partition: a batch reads and rewrites only its users' ones,
+  and a run that stops has either applied a user's changes or not.
 * :func:`upsert_order_batch` merges order changes (and the effect of user
-  changes) into the order state and fact tables, rewriting only the day
-  partitions of affected orders.
+  changes) into the order state and fact tables.
 * :func:`refresh_session_days` recomputes the sessions of the days newly
   landed events touch, from all events of those days.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,92 +27,47 @@ from cartwheel.schemas import (
     ORDER_COLUMNS,
     ORDER_STATE_TABLE,
     SESSIONS_TABLE,
+    USER_BUCKETS_TABLE,
     USER_COLUMNS,
-    USERS_SCD2_TABLE,
 )
-from cartwheel.sinks.tables import VersionedTable, with_day
-
-# Largest key or day set sent to every task as a broadcast; larger sets are
-# joined with a shuffle instead.
-BROADCAST_ROWS = 1_000_000
+from cartwheel.sinks.tables import StoredTable, in_parts, with_day
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` itself.
-
-    The size is checked with a count (a cheap aggregate over a small key
-    set), so a batch that turns out large falls back to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+#: Partitions of a new user history. A batch of one user rewrites one of them.
+USER_BUCKETS = 64
 
 
-def _days(df: DataFrame, col: str = "day") -> list[date | None]:
-    """Distinct day values (a calendar-bounded list) for partition pruning."""
-    return [r[0] for r in df.select(col).distinct().collect()]
-
-
-def _in_days(days: list[date | None], col: str = "day"):
-    known = [d for d in days if d is not None]
-    cond = F.col(col).isin(known) if known else F.lit(False)
-    return cond | F.col(col).isNull() if None in days else cond
+def _distinct(df: DataFrame, column: str) -> list:
+    """Distinct values of a partition column: as many as there are days, months or buckets."""
+    return [r[0] for r in df.select(column).distinct().collect()]
 
 
 # Users ---------------------------------------------------------------------
 
-def apply_user_batch(history: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply a batch of user change rows to a history with log positions.
+def users_table(spark: SparkSession, path: str, buckets: int = USER_BUCKETS) -> StoredTable:
+    """The user history as a merge target. ``buckets`` counts for a new table only."""
+    return StoredTable(spark, path, USER_BUCKETS_TABLE, "bucket", properties={"buckets": str(buckets)})
 
-    Returns (new history, keys of users with fresh changes). Changes at or
-    before a user's last applied log position are replays and skipped;
-    users without fresh changes pass through unchanged.
-    """
-    batch = checked_ops(batch.select("op", *USER_COLUMNS, "change_seq", "change_ts"))
-    keys = bounded_broadcast(batch.select("user_id").distinct())
-    fresh = scd2.fresh_changes(history, batch, batch_keys=keys)
-    touched = bounded_broadcast(fresh.select("user_id").distinct())
-    return scd2.apply_changes(history, fresh, touched), touched
 
+def with_bucket(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """Add the partition of each user in a history table."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(int(table.properties["buckets"]))).cast("int"))
 
-def publish_user_batch(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """Apply ``batch`` to the published history and publish the result.
 
-    Only the day partitions (of effective_date) that change are rewritten:
-    those holding an open version of a user with fresh changes (it gets
-    closed) and those of the versions the batch opens. The new version goes
-    to a fresh folder, so the history being read is never overwritten.
-    Returns the touched user keys (empty for a replay, in which case nothing
-    is published).
-    """
-    stored = table.read()
-    history = stored.drop("day")
+def publish_user_batch(table: StoredTable, batch: DataFrame) -> bool:
+    """Apply user change rows to a stored history; False if they were all applied before."""
     batch = checked_ops(batch.select("op", *USER_COLUMNS, "change_seq", "change_ts"))
-    cached: list[DataFrame] = []
-
-    def keep(df: DataFrame) -> DataFrame:
-        cached.append(df.cache())
-        return df
-
+    buckets = _distinct(with_bucket(batch, table), "bucket")
+    fresh = scd2.fresh_changes(table.read().where(F.col("bucket").isin(buckets)), batch).cache()
     try:
-        keys = bounded_broadcast(keep(batch.select("user_id").distinct()))
-        fresh = keep(scd2.fresh_changes(history, batch, batch_keys=keys))
-        touched_keys = keep(fresh.select("user_id").distinct())
-        touched = bounded_broadcast(touched_keys)
-        if touched_keys.isEmpty():
-            return touched_keys
-        relinked = keep(with_day(scd2.build_history(
-            scd2.history_entries(history.join(touched, "user_id", "left_semi"))
-            .unionByName(fresh.select("op", *USER_COLUMNS, "change_seq", "change_ts"))),
-            "effective_date"))
-        days = _days(relinked)
-        on_days = stored.where(_in_days(days))
-        is_open = F.col("expiration_date").isNull()
-        kept = on_days.where(~is_open).unionByName(
-            on_days.where(is_open).join(touched, "user_id", "left_anti"))
-        table.publish(kept.unionByName(relinked.select(*kept.columns)), replace_days=days)
-        return touched_keys.select("user_id")
+        buckets = _distinct(with_bucket(fresh, table), "bucket")
+        if not buckets:
+            return False
+        stored = table.read().where(F.col("bucket").isin(buckets)).drop("bucket")
+        merged = scd2.apply_changes(stored, fresh, fresh.select("user_id").distinct())
+        table.publish(with_bucket(merged, table), buckets)
+        return True
     finally:
-        for df in cached:
-            df.unpersist()
+        fresh.unpersist()
 
 
 # Orders --------------------------------------------------------------------
@@ -128,7 +82,7 @@ def with_month(df: DataFrame, ts_col: str = "order_date") -> DataFrame:
     return df.withColumn("month", F.trunc(F.to_date(ts_col), "month"))
 
 
-def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
+def upsert_order_batch(state_table: StoredTable, fact_table: StoredTable,
                        batch: DataFrame, current_users: DataFrame,
                        changed_users: DataFrame) -> list:
     """Merge order change rows and user changes into the order state and fact tables.
@@ -143,9 +97,7 @@ def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
     """
     state = state_table.read()
     batch = checked_ops(batch.select("op", *ORDER_COLUMNS, "change_seq", "change_ts"))
-    # Key sets are small and used several times: cached for the merge, and
-    # released afterwards (the cached frames themselves, not their hinted
-    # broadcast wrappers).
+    # Key sets are used several times: cached for the merge, and released afterwards.
     cached: list[DataFrame] = []
 
     def keep(df: DataFrame) -> DataFrame:
@@ -153,18 +105,17 @@ def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
         return df
 
     try:
-        batch_keys = bounded_broadcast(keep(batch.select("order_id").distinct()))
+        batch_keys = keep(batch.select("order_id").distinct())
         stored_seq = state.join(batch_keys, "order_id").select(
             "order_id", F.col("change_seq").alias("_stored"))
         fresh = keep(distinct_changes(batch).join(stored_seq, "order_id", "left")
                      .where(F.col("_stored").isNull()
                             | (F.col("change_seq") > F.col("_stored")))
                      .drop("_stored"))
-        user_keys = bounded_broadcast(keep(changed_users.select("user_id").distinct()))
+        user_keys = changed_users.select("user_id").distinct()
         by_user = (state.where(F.col("op") != "D").join(user_keys, "user_id", "left_semi")
                    .select("order_id"))
-        affected = bounded_broadcast(
-            keep(fresh.select("order_id").unionByName(by_user).distinct()))
+        affected = keep(fresh.select("order_id").unionByName(by_user).distinct())
         old = keep(state.join(affected, "order_id", "left_semi"))
         new_state = keep(order_state(old.drop("month").unionByName(fresh)))
         spots = (old.select("order_date").unionByName(new_state.select("order_date"))
@@ -175,15 +126,15 @@ def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
         months = list({r.month for r in spots})
         if not days:
             return []
-        kept_state = state.where(_in_days(months, "month")).join(affected, "order_id", "left_anti")
-        fact = fact_table.read().where(_in_days(days)).join(affected, "order_id", "left_anti")
+        kept_state = state.where(in_parts("month", months)).join(affected, "order_id", "left_anti")
+        fact = fact_table.read().where(in_parts("day", days)).join(affected, "order_id", "left_anti")
         new_fact = with_day(facts.enrich(
             new_state.where(F.col("op") != "D").select(*ORDER_COLUMNS), current_users),
             "order_date")
         # Facts first: after a stop in between, the old state still shows the
         # batch as fresh, and a rerun merges it again with the same result.
-        fact_table.publish(fact.unionByName(new_fact), replace_days=days)
-        state_table.publish(kept_state.unionByName(new_state), replace_days=months)
+        fact_table.publish(fact.unionByName(new_fact), parts=days)
+        state_table.publish(kept_state.unionByName(new_state), parts=months)
         return days
     finally:
         for df in cached:
@@ -192,7 +143,7 @@ def upsert_order_batch(state_table: VersionedTable, fact_table: VersionedTable,
 
 # Sessions ------------------------------------------------------------------
 
-def refresh_session_days(sessions_table: VersionedTable, all_events: DataFrame,
+def refresh_session_days(sessions_table: StoredTable, all_events: DataFrame,
                          new_events: DataFrame) -> list:
     """Recompute the sessions of the days that new valid events touch.
 
@@ -205,7 +156,7 @@ def refresh_session_days(sessions_table: VersionedTable, all_events: DataFrame,
     """
     day_of = F.to_date(parse_event_time("timestamp"))
     valid = new_events.where(F.col("event_id").isNotNull())
-    days = _days(valid.select(day_of.alias("day")).where(F.col("day").isNotNull()))
+    days = _distinct(valid.select(day_of.alias("day")).where(F.col("day").isNotNull()), "day")
     if not days:
         return []
     touched = day_of.isin(days)
@@ -213,21 +164,17 @@ def refresh_session_days(sessions_table: VersionedTable, all_events: DataFrame,
     survivors = clicks.dedupe_events(all_events.join(ids, "event_id", "left_semi"))
     on_days = clicks.timed_events(survivors).where(F.to_date("event_time").isin(days))
     rows = with_day(clicks.sessionize(on_days), "session_hour")
-    sessions_table.publish(rows, replace_days=days)
+    sessions_table.publish(rows, parts=days)
     return days
 
 
-def users_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, USERS_SCD2_TABLE)
-
-
-def order_state_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, ORDER_STATE_TABLE, day="month")
+def order_state_table(spark: SparkSession, root: str) -> StoredTable:
+    return StoredTable(spark, root, ORDER_STATE_TABLE, "month")
 
 
-def fact_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, FACT_ORDERS_TABLE)
+def fact_table(spark: SparkSession, root: str) -> StoredTable:
+    return StoredTable(spark, root, FACT_ORDERS_TABLE)
 
 
-def sessions_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, SESSIONS_TABLE)
+def sessions_table(spark: SparkSession, root: str) -> StoredTable:
+    return StoredTable(spark, root, SESSIONS_TABLE)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from cartwheel.operators.changes import distinct_changes, latest_by_key
 from cartwheel.operators.quality import FACT_ORDERS_RULES, check_quality
 from cartwheel.plans.base import Curated
 from cartwheel.plans.users import CURRENT_USERS_SQL, USER_HISTORY_SQL
-from cartwheel.schemas import ORDER_COLUMNS
+from cartwheel.schemas import FACT_ORDERS_TABLE, ORDER_COLUMNS, REFUSED_ORDER_CHANGES_TABLE
+from cartwheel.session import work_dir
+from cartwheel.sinks.tables import StoredTable, with_day
 
 # Statuses an order can have.
 ORDER_STATUSES = ("pending", "completed", "cancelled")
@@ -81,17 +86,26 @@ def deleted_orders(c: Curated) -> DataFrame:
     return latest.where(F.col("op") == "D").select("order_id")
 
 
+def without_deleted_orders(c: Curated, target: str) -> tuple[DataFrame, DataFrame]:
+    """The orders and order lines without deleted orders, both stored below ``target``.
+
+    One key set serves both; lines of unknown orders and without an order stay.
+    """
+    kept = dml.cascade_delete(c.raw.order_snapshot, c.raw.order_items, deleted_orders(c).checkpoint(), "order_id")
+    paths = [os.path.join(target, name) for name in ("orders", "order_items")]
+    for rows, path in zip(kept, paths):
+        rows.write.parquet(path)
+    return tuple(c.spark.read.parquet(path) for path in paths)
+
+
 def order_items_cascade_delete(spark: SparkSession, root: str) -> DataFrame:
-    """Order lines without the lines of deleted orders (orphans and null ids kept)."""
-    c = Curated(spark, root)
-    _, items = dml.cascade_delete(c.raw.order_snapshot, c.raw.order_items,
-                                  deleted_orders(c), "order_id")
+    """Order lines after deleting orders together with their lines."""
+    _, items = without_deleted_orders(Curated(spark, root), work_dir(spark, "cascade"))
     return items
 
 
-def order_changes_validate(spark: SparkSession, root: str) -> DataFrame:
+def order_change_problems(changes: DataFrame) -> DataFrame:
     """Order change rows that break the expected shape, one row per (change_seq, reason)."""
-    changes = distinct_changes(Curated(spark, root).raw.order_changes)
     live = F.col("op").isin("I", "U")
     reasons = F.array_compact(F.array(
         F.when(~F.col("op").isin("I", "U", "D") | F.col("op").isNull(), F.lit("bad_op")),
@@ -100,12 +114,23 @@ def order_changes_validate(spark: SparkSession, root: str) -> DataFrame:
                        | F.col("order_status").isNull()), F.lit("bad_status")),
         F.when(live & F.col("user_id").isNull(), F.lit("missing_user")),
     ))
-    return changes.select("change_seq", F.explode(reasons).alias("reason"), "order_id", "op")
+    return distinct_changes(changes).select("change_seq", F.explode(reasons).alias("reason"), "order_id", "op")
 
 
-def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Completed orders, buying customers, revenue and average order value per day."""
-    f = Curated(spark, root).completed_orders.where(F.col("order_date").isNotNull())
+def order_changes_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Set aside the order change rows that break the expected shape, with the reason.
+
+    A row with an unknown op also fails the order fact build (``checked_ops``).
+    """
+    refused = StoredTable(spark, os.path.join(work_dir(spark, "order-changes"), "refused_order_changes"),
+                          REFUSED_ORDER_CHANGES_TABLE, "reason")
+    refused.publish(order_change_problems(Curated(spark, root).raw.order_changes))
+    return refused.read().select("change_seq", "reason", "order_id", "op")
+
+
+def revenue_per_day(orders: DataFrame) -> DataFrame:
+    """Completed orders, buying customers, revenue and average order value per day of order facts."""
+    f = orders.where((F.col("order_status") == "completed") & F.col("order_date").isNotNull())
     revenue = F.sum("total_amount").cast(MONEY)
     return (f.groupBy(F.to_date("order_date").alias("order_day"))
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -114,6 +139,50 @@ def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
                  ratio(revenue, F.count("total_amount")).alias("avg_order_value")))
 
 
+def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders, buying customers, revenue and average order value per day."""
+    return revenue_per_day(Curated(spark, root).order_amounts)
+
+
+#: When the daily revenue was last reported.
+REPORTED_AT = datetime(2026, 6, 1, tzinfo=timezone.utc)
+
+
+def restated_revenue(reported: DataFrame, current: DataFrame) -> DataFrame:
+    """Days whose orders or revenue differ between two states of the order facts.
+
+    A day that one state lacks has no orders and null revenue there.
+    """
+    def figures(facts: DataFrame, name: str) -> DataFrame:
+        return revenue_per_day(facts).select("order_day", F.col("orders").alias(f"{name}_orders"),
+                                             F.col("revenue").alias(f"{name}_revenue"))
+
+    orders = [F.coalesce(f"{name}_orders", F.lit(0)).alias(f"{name}_orders") for name in ("reported", "current")]
+    known = [F.coalesce(f"{name}_revenue", F.lit(0).cast(MONEY)) for name in ("current", "reported")]
+    same = (F.col("reported_orders") == F.col("current_orders")) & F.col("reported_revenue").eqNullSafe(F.col("current_revenue"))
+    return (figures(reported, "reported").join(figures(current, "current"), "order_day", "full")
+            .select("order_day", *orders, "reported_revenue", "current_revenue",
+                    (known[0] - known[1]).cast("decimal(21,2)").alias("revenue_change"))
+            .where(~same))
+
+
+def revenue_restatement(spark: SparkSession, root: str, reported_at: datetime = REPORTED_AT) -> DataFrame:
+    """How daily revenue changed since it was reported.
+
+    The order facts as of then are stored first. The present build replaces them
+    and keeps the older state under a name of its own, from which the reported
+    figures are read.
+    """
+    now = Curated(spark, root)
+    before = F.col("change_ts") < F.lit(reported_at)
+    then = Curated(spark, root, order_changes=now.raw.order_changes.where(before),
+                   user_changes=now.raw.user_changes.where(before))
+    table = StoredTable(spark, os.path.join(work_dir(spark, "restatement"), "fact_orders"), FACT_ORDERS_TABLE)
+    table.publish(with_day(then.fact, "order_date"))
+    table.publish(with_day(now.fact, "order_date"), keep_as="fact_orders_reported")
+    return restated_revenue(spark.table(f"`{table.database}`.fact_orders_reported"), table.read())
+
+
 def revenue_by_user_status(spark: SparkSession, root: str) -> DataFrame:
     """Completed-order revenue per current status of the ordering user."""
     f = Curated(spark, root).completed
@@ -493,3 +562,19 @@ SELECT rule, "column", observed, coalesce(observed >= 1.0, false) AS passed FROM
 """
 
 FACT_ORDERS_QUALITY_GATE_SQL = f"SELECT * FROM ({QUALITY_REPORT_SQL}) WHERE NOT passed"
+
+_REPORTED_ORDERS_SQL = """
+SELECT CAST(order_date AS DATE) AS order_day, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM ({facts}) WHERE order_status = 'completed' AND order_date IS NOT NULL GROUP BY 1
+"""
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH reported AS ({_REPORTED_ORDERS_SQL.format(facts=FACT_ORDERS_SQL.replace(
+    "order_changes", "(SELECT * FROM order_changes WHERE change_ts < TIMESTAMP '2026-06-01')"))}),
+now AS ({_REPORTED_ORDERS_SQL.format(facts=FACT_ORDERS_SQL)})
+SELECT order_day, coalesce(r.orders, 0) AS reported_orders, coalesce(n.orders, 0) AS current_orders,
+       r.revenue AS reported_revenue, n.revenue AS current_revenue,
+       CAST(coalesce(n.revenue, 0) - coalesce(r.revenue, 0) AS DECIMAL(21,2)) AS revenue_change
+FROM reported r FULL JOIN now n USING (order_day)
+WHERE coalesce(r.orders, 0) <> coalesce(n.orders, 0) OR r.revenue IS DISTINCT FROM n.revenue
+"""

@@ -72,6 +72,8 @@ def with_day_field(schema: StructType, name: str = "day") -> StructType:
 USERS_HISTORY = StructType([*USERS_SCD2.fields, StructField("open_seq", LongType(), True),
                             StructField("close_seq", LongType(), True)])
 USERS_SCD2_TABLE = with_day_field(USERS_HISTORY)
+# Merges store it by a hash of the user id: all versions of a user in one partition.
+USER_BUCKETS_TABLE = StructType([*USERS_HISTORY.fields, StructField("bucket", IntegerType(), True)])
 
 # Latest log entry per order, deletes included: the state order upserts merge into.
 # Stored by month of order_date: it is read only through key lookups, so coarse
@@ -82,4 +84,10 @@ ORDER_STATE = _schema(
     ("order_status", StringType()), ("change_seq", LongType()), ("change_ts", TimestampType()))
 ORDER_STATE_TABLE = with_day_field(ORDER_STATE, "month")
 FACT_ORDERS_TABLE = with_day_field(FACT_ORDERS)
+# Order changes that break the expected shape, once per reason.
+REFUSED_ORDER_CHANGES_TABLE = _schema(
+    ("change_seq", LongType()), ("order_id", StringType()), ("op", StringType()), ("reason", StringType()))
+# Records of change files that can't be applied, once per reason.
+REFUSED_RECORDS_TABLE = _schema(
+    ("record_seq", LongType()), ("file_name", StringType()), ("record", StringType()), ("reason", StringType()))
 SESSIONS_TABLE = with_day_field(SESSIONS)

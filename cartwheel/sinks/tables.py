@@ -1,50 +1,32 @@
-"""Day-partitioned Parquet tables: create, append, and replace safely.
-
-Plain Parquet folders take no ``MERGE`` or atomic replace. Appends add new
-files to a folder (:func:`append_table`). Replacing is done by
-:class:`VersionedTable`, which never overwrites data it may be reading:
-
-* every publish writes its rows to a fresh folder;
-* a small manifest (one row per day partition: which folder holds it) is
-  then appended to the table's version log, a JSON table written by Spark;
-* readers resolve the newest version's manifest and read each day from the
-  folder it names.
-
-A build that fails before it finishes therefore leaves the previous version
-current and complete, and earlier versions stay readable by number (a
-stand-in for time travel). A partial publish rewrites only some days and
-keeps the folders of the others, so a change touching a few days costs
-those days, not the table; once a version would span ``max_folders``
-folders, the next partial publish compacts the table into one folder.
-Manifests are bounded by the number of days, not by the data. One writer
-per table is assumed.
+"""Partitioned Parquet tables: create, append, replace and compact.
+
+Plain folders take appends (:func:`append_table`). A :class:`StoredTable` is a
+table of the session's catalog that can also be replaced, whole or by
+partition. Rows are always written to a fresh folder, and the catalog is told
+afterwards that a partition now lies there. So a build may read the table it
+replaces, a build that fails leaves the table as it was, and no file is ever
+overwritten or deleted. Old folders can go when no reader needs them.
+
+Spark's built-in catalog forgets its tables when the session ends; configure a
+metastore for lasting ones. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
-from collections import defaultdict
-from datetime import date, datetime, timezone
-from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import StructType
 
 from cartwheel.session import ensure_utc
 
 DAY = "day"
-MANIFEST_SCHEMA = StructType([
-    StructField("version", LongType()), StructField("day", DateType()),
-    StructField("folder", StringType()), StructField("committed_at", TimestampType())])
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+#: Size that compaction aims at, per file.
+FILE_BYTES = 128 * 1024 * 1024
 
 
 def with_day(df: DataFrame, ts_col: str, day_col: str = DAY) -> DataFrame:
@@ -79,122 +61,124 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
-class VersionedTable:
-    """A day-partitioned table replaced by publishing versions (whole or per day)."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, day: str = DAY,
-                 max_folders: int = 16):
-        self.spark = ensure_utc(spark)
-        self.root = root
-        self.schema = schema
-        self.day = day
-        self.max_folders = max_folders
-        self.log_path = os.path.join(root, "_versions")
-        # Newest (version, manifest), read once and then kept up to date by
-        # this object's own publishes (one writer per table).
-        self._newest: tuple[int | None, dict] | None = None
-
-    def _log(self) -> DataFrame:
-        # An empty log folder makes a missing table read as "no versions".
-        self.spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("ignore").json(self.log_path)
-        return self.spark.read.schema(MANIFEST_SCHEMA).json(self.log_path)
-
-    def _load_newest(self) -> tuple[int | None, dict]:
-        if self._newest is None:
-            log = self._log()
-            row = log.agg(F.max("version").alias("v")).first()
-            version = None if row is None else row["v"]
-            manifest = {} if version is None else {
-                r["day"]: r["folder"]
-                for r in log.where(F.col("version") == version).select("day", "folder").collect()}
-            self._newest = (version, manifest)
-        return self._newest
-
-    def latest_version(self) -> int | None:
-        return self._load_newest()[0]
-
-    def exists(self) -> bool:
-        return self.latest_version() is not None
-
-    def manifest(self, version: int | None = None) -> dict[date | None, str]:
-        """Day -> folder of a version (the newest by default); bounded by the days."""
-        if version is None:
-            return dict(self._load_newest()[1])
-        rows = self._log().where(F.col("version") == version).select("day", "folder").collect()
-        return {r["day"]: r["folder"] for r in rows}
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version (the newest by default), with the day column."""
-        manifest = self.manifest(version)
-        if not manifest:
-            return self.spark.createDataFrame([], self.schema)
-        by_folder: dict[str, list] = defaultdict(list)
-        for d, folder in manifest.items():
-            by_folder[folder].append(d)
-        parts = []
-        for folder, days in sorted(by_folder.items()):
-            known = [d for d in days if d is not None]
-            keep = F.col(self.day).isin(known) if known else F.lit(False)
-            if None in days:
-                keep = keep | F.col(self.day).isNull()
-            parts.append(read_partitioned(self.spark, os.path.join(self.root, folder),
-                                          self.schema).where(keep))
-        return reduce(DataFrame.unionByName, parts)
-
-    def publish(self, df: DataFrame, replace_days: list | None = None) -> int:
-        """Write ``df`` as the next version; returns the number of rows written.
-
-        Without ``replace_days`` the new version holds exactly ``df``. With a
-        list of days, only those days are replaced: days in it
-        take ``df``'s rows (none if ``df`` has none for a day) and all other
-        days keep their current folders. ``df`` may read the current version;
-        the log is appended only after all new rows are written. Row count
-        and written days come from metrics observed during the write.
+def in_parts(column: str, values: list) -> Column:
+    """Whether a partition column has one of the values, null included."""
+    known = [v for v in values if v is not None]
+    found = F.col(column).isin(known) if known else F.lit(False)
+    return found | F.col(column).isNull() if None in values else found
+
+
+class StoredTable:
+    """A table of the catalog, partitioned by its last column, ``by``.
+
+    Created on first use. Its files lie below ``path``; its name is that of the
+    folder, in a database named after the path to it, unless given.
+    ``properties`` are kept with the table: one that exists already has its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, by: str = DAY,
+                 name: str | None = None, properties: dict[str, str] | None = None):
+        self.spark, self.path, self.schema, self.by = ensure_utc(spark), path, schema, by
+        folder, base = os.path.split(path.rstrip("/"))
+        database, table = name.split(".") if name else (re.sub(r"\W+", "_", folder).strip("_"), base)
+        self.database, self.name = database, f"`{database}`.`{table}`"
+        self.properties = properties or {}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}'")
+        if not spark.catalog.tableExists(self.name) and spark.catalog.tableExists(self._named("before")):
+            # A whole replacement stopped between its two renames.
+            spark.sql(f"ALTER TABLE {self._named('before')} RENAME TO {self.name}")
+        self._create(self.name)
+        stored = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+        self.properties = {key: stored.get(key, value) for key, value in self.properties.items()}
+
+    def _named(self, suffix: str) -> str:
+        return f"{self.name[:-1]}_{suffix}`"
+
+    def _create(self, name: str) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
+        kept = ", ".join(f"'{key}' = '{value}'" for key, value in self.properties.items())
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY (`{self.by}`) "
+                       f"LOCATION '{self.path}'" + (f" TBLPROPERTIES ({kept})" if kept else ""))
+
+    def read(self) -> DataFrame:
+        """The table's rows. A frame read before a replacement may show what came after it."""
+        return self.spark.table(self.name)
+
+    def parts(self) -> list[str]:
+        """The partitions, as ``column=value`` texts."""
+        return [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
+    def append(self, df: DataFrame) -> None:
+        """Add rows to their partitions, in new files."""
+        df.select(*self.schema.fieldNames()).hint("rebalance", self.by).write.insertInto(self.name)
+
+    def publish(self, df: DataFrame, parts: list | None = None, keep_as: str | None = None) -> int:
+        """Replace the table by ``df``, or only the partitions in ``parts``; returns the rows written.
+
+        Listed partitions for which ``df`` has no rows become empty. Each partition
+        changes over by itself; a whole replacement changes over at once, and
+        ``keep_as`` keeps the table as it was under another name in the same database.
+        """
+        folder = os.path.join(self.path, f"write-{uuid.uuid4().hex[:12]}")
+        rows, written = self._written(df, folder)
+        if parts is not None:
+            known = set(self.parts())
+            gone = [self._part(v) for v in parts if v not in written and self._text(v) in known]
+            for value in written:
+                if self._text(value) in known:
+                    self.spark.sql(f"ALTER TABLE {self.name} {self._part(value)} SET {self._at(folder, value)}")
+            self._register(self.name, folder, [v for v in written if self._text(v) not in known])
+            if gone:
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(gone)}")
+            return rows
+        after, before = self._named("after"), f"`{self.database}`.`{keep_as}`" if keep_as else self._named("before")
+        self.spark.sql(f"DROP TABLE IF EXISTS {after}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {before}")
+        self._create(after)
+        self._register(after, folder, written)
+        self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {before}")
+        self.spark.sql(f"ALTER TABLE {after} RENAME TO {self.name}")
+        if not keep_as:
+            self.spark.sql(f"DROP TABLE {before}")
+        return rows
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> list:
+        """Merge the files of every partition that has more of them than its size needs.
+
+        Runs only when called. Returns the partitions it rewrote. Stopped half way,
+        it leaves each partition either merged or as it was.
         """
-        current = self.manifest()
-        if replace_days is not None and len(set(current.values())) >= self.max_folders:
-            # Compaction: rather than adding one more folder to read, write the
-            # kept days and the new rows together as a whole new version.
-            replaced = list(replace_days)
-            known = [d for d in replaced if d is not None]
-            gone = F.col(self.day).isin(known) if known else F.lit(False)
-            if None in replaced:
-                gone = gone | F.col(self.day).isNull()
-            kept_rows = self.read().where(~gone)
-            return self.publish(kept_rows.unionByName(df.select(*self.schema.fieldNames())))
-        version = (self.latest_version() or 0) + 1
-        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        observed = Observation(f"publish_{uuid.uuid4().hex[:8]}")
-        counted = df.select(*[f.name for f in self.schema.fields]).observe(
-            observed, F.count(F.lit(1)).alias("rows"),
-            F.collect_set(F.coalesce(F.col(self.day).cast("string"), F.lit(""))).alias("days"))
-        path = os.path.join(self.root, folder)
-        (counted.hint("rebalance", self.day).write.mode("errorifexists")
-         .partitionBy(self.day).parquet(path))
+        files = self.read().select(self.by, "_metadata.file_path", "_metadata.file_size").distinct()
+        needed = F.greatest(F.lit(1), F.ceil(F.sum("file_size") / file_bytes))
+        crowded = [r[0] for r in files.groupBy(self.by).agg((F.count("*") > needed).alias("crowded"))
+                   .where("crowded").select(self.by).collect()]
+        if crowded:
+            self.publish(self.read().where(in_parts(self.by, crowded)), crowded)
+        return crowded
+
+    def _written(self, df: DataFrame, folder: str) -> tuple[int, list]:
+        """Write rows to a new folder; returns their number and the partitions they have."""
+        observed = Observation(f"write_{uuid.uuid4().hex[:8]}")
+        figures = [F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(self.by)).alias("parts")]
+        (df.select(*self.schema.fieldNames()).observe(observed, *figures).hint("rebalance", self.by)
+         .write.partitionBy(self.by).parquet(folder))
         try:
-            metrics = observed.get
-            row_count, days = metrics["rows"], metrics["days"]
+            found = observed.get
         except Exception:
-            # A write without any task (no rows at all) reports no metrics;
-            # read the (small) figures back from what was written instead.
-            back = read_partitioned(self.spark, path, self.schema).agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.collect_set(F.coalesce(F.col(self.day).cast("string"), F.lit(""))).alias("days")
-            ).first()
-            row_count, days = back["rows"], back["days"]
-        written = {None if d == "" else date.fromisoformat(d) for d in days}
-        if replace_days is None:
-            kept = {}
-        else:
-            replaced = set(replace_days)
-            kept = {d: f for d, f in current.items() if d not in replaced and d not in written}
-        manifest = {**kept, **{d: folder for d in written}}
-        now = datetime.now(timezone.utc)
-        rows = [(version, d, f, now) for d, f in manifest.items()]
-        if not rows:
-            # An empty version still needs a log entry: its (empty) own folder.
-            rows = [(version, None, folder, now)]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1) \
-            .write.mode("append").json(self.log_path)
-        self._newest = (version, {d: f for _, d, f, _ in rows})
-        return int(row_count)
+            # A write without any task reports nothing.
+            found = read_partitioned(self.spark, folder, self.schema).agg(*figures).first().asDict()
+        return found["rows"], [p[0] for p in found["parts"]]
+
+    def _text(self, value) -> str:
+        return f"{self.by}={NULL_FOLDER if value is None else value}"
+
+    def _part(self, value) -> str:
+        return f"PARTITION (`{self.by}` = " + ("null)" if value is None else f"'{value}')")
+
+    def _at(self, folder: str, value) -> str:
+        return f"LOCATION '{os.path.join(folder, self._text(value))}'"
+
+    def _register(self, name: str, folder: str, values: list) -> None:
+        if values:
+            self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(
+                f"{self._part(value)} {self._at(folder, value)}" for value in values))

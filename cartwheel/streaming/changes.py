@@ -17,9 +17,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from cartwheel.operators import scd2
 from cartwheel.operators.facts import enrich
 from cartwheel.plans.base import Curated
-from cartwheel.plans.incremental import order_state, publish_user_batch, upsert_order_batch
+from cartwheel.plans.incremental import order_state, publish_user_batch, upsert_order_batch, with_bucket
 from cartwheel.schemas import ORDER_SNAPSHOT, USER_COLUMNS, USER_SNAPSHOT
-from cartwheel.sinks.tables import VersionedTable, with_day
+from cartwheel.sinks.tables import StoredTable, with_day
 
 # One row of either log: the entity it belongs to, the op, its log position
 # and commit time, then the user and order columns (the other entity's null).
@@ -39,18 +39,18 @@ def as_change_stream(df: DataFrame, entity: str) -> DataFrame:
                        for f in CHANGE_STREAM.fields])
 
 
-def init_user_history(spark: SparkSession, table: VersionedTable, user_snapshot: DataFrame) -> None:
+def init_user_history(spark: SparkSession, table: StoredTable, user_snapshot: DataFrame) -> None:
     """Publish the history of the full load alone, unless the table exists."""
-    if table.exists():
+    if table.parts():
         return
     empty = spark.createDataFrame([], "op string, change_seq long, change_ts timestamp") \
         .select("op", *[F.lit(None).cast(f.dataType).alias(f.name) for f in USER_SNAPSHOT.fields],
                 "change_seq", "change_ts")
     history = Curated(spark, None, user_snapshot=user_snapshot, user_changes=empty).history
-    table.publish(with_day(history, "effective_date"))
+    table.publish(with_bucket(history, table))
 
 
-def user_history_batch(table: VersionedTable):
+def user_history_batch(table: StoredTable):
     """``foreachBatch`` function applying each micro-batch of user changes."""
     def apply(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
@@ -59,12 +59,12 @@ def user_history_batch(table: VersionedTable):
     return apply
 
 
-def init_order_tables(spark: SparkSession, users: VersionedTable, state: VersionedTable,
-                      facts: VersionedTable, user_snapshot: DataFrame,
+def init_order_tables(spark: SparkSession, users: StoredTable, state: StoredTable,
+                      facts: StoredTable, user_snapshot: DataFrame,
                       order_snapshot: DataFrame) -> None:
     """Publish the tables of the two full loads alone, unless they exist."""
     init_user_history(spark, users, user_snapshot)
-    if state.exists() and facts.exists():
+    if state.parts() and facts.parts():
         return
     empty = spark.createDataFrame([], CHANGE_STREAM).select(
         "op", *ORDER_FIELDS, "change_seq", "change_ts")
@@ -75,7 +75,7 @@ def init_order_tables(spark: SparkSession, users: VersionedTable, state: Version
     facts.publish(with_day(enrich(c.latest_orders(), current), "order_date"))
 
 
-def order_facts_batch(users: VersionedTable, state: VersionedTable, facts: VersionedTable):
+def order_facts_batch(users: StoredTable, state: StoredTable, facts: StoredTable):
     """``foreachBatch`` function: user changes first, then the order changes of
     the batch, with orders of every user changed in it re-enriched."""
     def apply(batch: DataFrame, epoch: int) -> None:

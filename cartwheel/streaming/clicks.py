@@ -1,146 +1,122 @@
 """Click events as a stream: exactly-once deduplication, session metrics and funnel.
 
-The stream is processed with ``foreachBatch``. Every micro-batch (epoch):
-
-1. picks one copy per event id within the batch (first arrival, then the
-   deduplication tie rule) and drops ids already forwarded by earlier
-   epochs (an anti join with the committed deduplicated events, whatever
-   their lateness);
-2. writes the new first copies, partitioned by event day, and the rejects
-   (null ids, unparseable times) to fresh attempt folders;
-3. recomputes the session metrics of the event days it touched from all
-   committed first copies of those days plus its own, and publishes them as
-   a partial version of the sessions table (other days keep their files,
-   and readers see either the old or the new version);
-4. optionally writes a snapshot of the funnel (by referrer or device);
-5. commits by appending (stream, epoch, folders) to a small commit log.
-
-Epochs count from 0 in every checkpoint, so a commit names the stream that its
-checkpoint identifies. A stream with a new checkpoint goes on from the tables as
-they are; events that it reads again are dropped as repeats.
-
-Steps 2-4 are recomputations, not increments, so an epoch replayed after a
-failure (Spark re-runs the last uncommitted epoch from the checkpoint)
-produces the same tables: nothing is counted twice and nothing is deleted.
+Which event ids have been seen is kept in Spark's state store, on the
+executors' disks (RocksDB) with only changes written to the checkpoint. Per id it
+holds the first copy and the times of the first and last micro-batch that had
+one; an event is new while both are equal. So a batch looks up its own ids and
+never reads earlier events, however late a repeat comes.
+
+Every micro-batch writes its new events and what they add to the session
+metrics. Counts of new events only ever add up, so the session table is the sum
+of what all batches added, and no batch reads an earlier one. A batch is one
+partition of both tables: run again after a stop, it replaces that partition
+with the same rows.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from cartwheel.functions.parsing import parse_event_time
 from cartwheel.operators import clicks
 from cartwheel.operators.funnel import funnel
-from cartwheel.schemas import CLICK_EVENT, SESSIONS_TABLE, with_day_field
-from cartwheel.sinks.tables import VersionedTable, with_day
+from cartwheel.schemas import CLICK_EVENT, SESSIONS
+from cartwheel.sinks.tables import StoredTable
 
-COMMIT_SCHEMA = StructType([StructField("number", LongType()), StructField("stream", StringType()),
-                            StructField("epoch", LongType()), StructField("events", StringType()),
-                            StructField("rejects", StringType()), StructField("funnel", StringType())])
+BATCH = StructField("batch", StringType())
+EVENTS = StructType([*CLICK_EVENT.fields, StructField("event_time", TimestampType())])
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-class ClickStreamState:
-    """Tables a click stream maintains under ``root``."""
+def new_events(events: DataFrame) -> DataFrame:
+    """The first copy of each event id that no earlier micro-batch had.
 
-    def __init__(self, spark: SparkSession, root: str, funnel_by: str | None = None):
+    Of copies that arrive together, the one that landed first counts, then the
+    smallest in its other columns, as in :func:`cartwheel.operators.clicks.dedupe_events`.
+    """
+    values = ["arrival_ts", *(c for c in clicks.RAW_COLUMNS if c not in ("event_id", "arrival_ts"))]
+    # The time is the same for a whole micro-batch, also when it runs again.
+    return (events.where("event_id is not null").withColumn("taken", F.current_timestamp()).groupBy("event_id")
+            .agg(F.min(F.struct(*values)).alias("copy"), F.min("taken").alias("first"), F.max("taken").alias("last"))
+            .where("first = last").select("event_id", "copy.*")
+            .select(*CLICK_EVENT.fieldNames(), parse_event_time("timestamp").alias("event_time")))
+
+
+class ClickTables:
+    """What a click stream has taken in: tables in a folder, readable at any time."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.funnel_by = funnel_by
-        self.commit_path = os.path.join(root, "_commits")
-        self.sessions = VersionedTable(spark, os.path.join(root, "sessions"), SESSIONS_TABLE)
-
-    # Commit log ------------------------------------------------------------
-    def _commits(self) -> list:
-        self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").json(self.commit_path)
-        return self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_path).collect()
-
-    def _folders(self, kind: str) -> list[str]:
-        return [r[kind] for r in self._commits()]
-
-    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
-        """The rows of some epochs' folders, in one scan."""
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        # A table's folders share one parent, below which they are partitions.
-        with_attempt = StructType([*schema.fields, StructField("attempt", StringType())])
-        return (self.spark.read.schema(with_attempt).option("basePath", os.path.dirname(folders[0]))
-                .parquet(*folders).drop("attempt"))
-
-    # Outputs ---------------------------------------------------------------
-    EVENTS = with_day_field(StructType([*CLICK_EVENT.fields,
-                                        StructField("event_time", CLICK_EVENT["arrival_ts"].dataType)]),
-                            "event_day")
-    REJECTS = StructType([*CLICK_EVENT.fields, StructField("reason", StringType())])
+        self.event_parts = StoredTable(spark, os.path.join(root, "events"), StructType([*EVENTS.fields, BATCH]), "batch")
+        self.session_parts = StoredTable(
+            spark, os.path.join(root, "sessions"), StructType([*SESSIONS.fields, BATCH]), "batch")
+        self.without_id = os.path.join(root, "events_without_id")
 
     def events(self) -> DataFrame:
-        """Every forwarded event once: the first copy, with its event time."""
-        return self._read(self._folders("events"), self.EVENTS).drop("event_day")
+        """Every event once, with its event time (null if unparseable)."""
+        return self.event_parts.read().drop("batch")
+
+    def sessions(self) -> DataFrame:
+        """Hourly session metrics over all events so far."""
+        counts = [c for c in SESSIONS.fieldNames() if c not in clicks.SESSION_KEYS]
+        return (self.session_parts.read().groupBy(*clicks.SESSION_KEYS)
+                .agg(*(F.sum(c).alias(c) for c in counts)).select(*SESSIONS.fieldNames()))
+
+    def funnel(self, by: str = "referrer") -> DataFrame:
+        """The conversion funnel over all events so far."""
+        return funnel(self.sessions(), by)
 
     def rejects(self) -> DataFrame:
-        return self._read(self._folders("rejects"), self.REJECTS)
-
-    def funnel(self) -> DataFrame:
-        """The funnel snapshot of the last committed epoch (or one from the sessions)."""
-        folders = [r["funnel"] for r in sorted(self._commits(), key=lambda r: r["number"])
-                   if r["funnel"]]
-        if not folders:
-            return funnel(self.sessions.read(), self.funnel_by or "referrer")
-        return self.spark.read.parquet(folders[-1])
-
-    # Micro-batch -----------------------------------------------------------
-    def process(self, batch: DataFrame, epoch: int, stream: str = "") -> None:
-        """Take in one epoch of a stream, unless it is committed already."""
-        commits = self._commits()
-        if any((r["stream"], r["epoch"]) == (stream, epoch) for r in commits):
+        """Records that no session metric counts, with the reason."""
+        no_id = (self.spark.read.schema(CLICK_EVENT).parquet(self.without_id)
+                 .withColumn("reason", F.lit("null_event_id")))
+        bad_time = self.events().where("event_time is null").drop("event_time")
+        return no_id.unionByName(bad_time.withColumn("reason", F.lit("bad_time")))
+
+    def take(self, batch: DataFrame, epoch: int, stream: str) -> None:
+        """Store the new events of a micro-batch. Batches of a stream count from 0.
+
+        A stream that starts over with a new checkpoint has forgotten what others
+        took in, so only then are the events of earlier streams looked at.
+        """
+        name = f"{stream}-{epoch:09d}"
+        others = [p for p in self.event_parts.parts() if not p.startswith(f"batch={stream}-")]
+        if others:
+            seen = self.event_parts.read().where(~F.col("batch").startswith(f"{stream}-")).select("event_id")
+            batch = batch.join(seen, "event_id", "left_anti")
+        if not self.event_parts.publish(batch.withColumn("batch", F.lit(name)), [name]):
             return
-        number = len(commits)
-        earlier = [r["events"] for r in commits]
-        seen = self._read(earlier, self.EVENTS).select("event_id")
-        survivors = clicks.dedupe_events(batch).join(seen, "event_id", "left_anti")
-        attempt = uuid.uuid4().hex[:8]
-        events_dir = os.path.join(self.root, "events", f"attempt={number:06d}-{attempt}")
-        (with_day(survivors, "event_time", "event_day").hint("rebalance", "event_day")
-         .write.partitionBy("event_day").parquet(events_dir))
-        fresh = self._read([events_dir], self.EVENTS)
-
-        rejects_dir = os.path.join(self.root, "rejects", f"attempt={number:06d}-{attempt}")
-        no_id = batch.where(F.col("event_id").isNull()).select(
-            *CLICK_EVENT.fieldNames(), F.lit("null_event_id").alias("reason"))
-        bad_time = fresh.where(F.col("event_time").isNull()).select(
-            *CLICK_EVENT.fieldNames(), F.lit("bad_time").alias("reason"))
-        no_id.unionByName(bad_time).write.parquet(rejects_dir)
-
-        days = [r[0] for r in fresh.where(F.col("event_day").isNotNull())
-                .select("event_day").distinct().collect()]
-        if days:
-            on_days = self._read([*earlier, events_dir], self.EVENTS).where(F.col("event_day").isin(days))
-            rows = with_day(clicks.sessionize(on_days.drop("event_day")), "session_hour")
-            self.sessions.publish(rows, replace_days=days)
-        funnel_dir = None
-        if self.funnel_by:
-            # The funnel is small (one row per referrer or device): a full
-            # snapshot per epoch keeps it current and readable.
-            funnel_dir = os.path.join(self.root, "funnel", f"attempt={number:06d}-{attempt}")
-            funnel(self.sessions.read(), self.funnel_by).coalesce(1).write.parquet(funnel_dir)
-        self.spark.createDataFrame([(number, stream, epoch, events_dir, rejects_dir, funnel_dir)], COMMIT_SCHEMA) \
-            .coalesce(1).write.mode("append").json(self.commit_path)
-
-
-def start_click_stream(events: DataFrame, state: ClickStreamState, checkpoint: str,
-                       trigger: dict | None = None):
-    """Start the click stream query; ``trigger`` as for ``DataStreamWriter.trigger``
-    (default: a micro-batch every 60 seconds)."""
-    trigger = trigger or {"processingTime": "60 seconds"}
+        written = clicks.timed_events(self.event_parts.read().where(F.col("batch") == name))
+        self.session_parts.publish(clicks.sessionize(written).withColumn("batch", F.lit(name)), [name])
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        # Spark notes the stream's id in the checkpoint before the first epoch.
-        stream = state.spark.read.json(os.path.join(checkpoint, "metadata")).first()["id"]
-        state.process(batch, epoch, stream)
 
-    return (events.writeStream.foreachBatch(process)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+def start_click_stream(events: DataFrame, tables: ClickTables, checkpoint: str,
+                       trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start taking in click events: one query for events, one for records without an id.
+
+    ``trigger`` as for ``DataStreamWriter.trigger`` (default: a micro-batch every 60
+    seconds). A restart with the same checkpoint folder goes on where it stopped.
+    """
+    trigger = trigger or {"processingTime": "60 seconds"}
+    for key, value in STATE_STORE.items():
+        tables.spark.conf.set(key, value)
+    known, unnamed = os.path.join(checkpoint, "events"), os.path.join(checkpoint, "without_id")
+
+    def take(batch: DataFrame, epoch: int) -> None:
+        # Spark notes the stream's id in the checkpoint before the first batch.
+        stream = tables.spark.read.json(os.path.join(known, "metadata")).first()["id"]
+        tables.take(batch, epoch, stream)
+
+    return [new_events(events).writeStream.outputMode("update").foreachBatch(take)
+            .option("checkpointLocation", known).trigger(**trigger).start(),
+            events.where("event_id is null").select(*CLICK_EVENT.fieldNames()).writeStream.format("parquet")
+            .option("path", tables.without_id).option("checkpointLocation", unnamed).trigger(**trigger).start()]

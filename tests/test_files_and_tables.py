@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cartwheel.schemas import CLICK_EVENT, USER_CHANGE_FILE, USER_SNAPSHOT
-from cartwheel.sinks.tables import VersionedTable, append_table, ensure_table, read_partitioned
+from cartwheel.sinks.tables import StoredTable, append_table, ensure_table, read_partitioned
 from cartwheel.sources.csv_files import read_changes, read_log, read_snapshot
 from cartwheel.sources.json_events import read_concatenated_events, read_events
 
@@ -131,35 +131,79 @@ def test_append_creates_once_and_prunes_by_day(spark, scratch):
     assert [r.k for r in t.where(F.col("day") == date(2026, 5, 2)).collect()] == ["b"]
 
 
-def test_versioned_table_partial_publish_and_failure(spark, scratch):
-    schema = spark.createDataFrame([], "k string, day date").schema
-    table = VersionedTable(spark, os.path.join(scratch, "v"), schema)
-    d1, d2, d3 = date(2026, 5, 1), date(2026, 5, 2), date(2026, 5, 3)
-    table.publish(spark.createDataFrame([("a", d1), ("b", d2), ("c", d3), ("n", None)], schema))
-    # Day 2 is emptied, day 3 rewritten, day 1 and the null day kept.
-    table.publish(spark.createDataFrame([("c2", d3)], schema), replace_days=[d2, d3])
-    assert sorted(r.k for r in table.read().collect()) == ["a", "c2", "n"]
-    assert sorted(r.k for r in table.read(version=1).collect()) == ["a", "b", "c", "n"]
-    # A build failing while it runs leaves the current version as it was.
-    broken = spark.createDataFrame([("x", d1)], schema).withColumn(
-        "k", F.raise_error(F.lit("build failed")))
-    with pytest.raises(Exception):
-        table.publish(broken)
-    fresh = VersionedTable(spark, os.path.join(scratch, "v"), schema)
-    assert sorted(r.k for r in fresh.read().collect()) == ["a", "c2", "n"]
+D1, D2, D3 = (date(2026, 5, i) for i in (1, 2, 3))
 
 
-def test_versioned_table_compacts_many_folders(spark, scratch):
+def keys(table):
+    return sorted(r.k for r in table.collect())
+
+
+def test_replacing_days_and_failed_builds(spark, scratch):
     schema = spark.createDataFrame([], "k string, day date").schema
-    table = VersionedTable(spark, os.path.join(scratch, "c"), schema, max_folders=3)
-    days = [date(2026, 5, i) for i in range(1, 6)]
-    table.publish(spark.createDataFrame([(f"k{i}", d) for i, d in enumerate(days)], schema))
-    for i, d in enumerate(days):
-        table.publish(spark.createDataFrame([(f"new{i}", d)], schema), replace_days=[d])
-        assert len(set(table.manifest().values())) <= 3
-    assert sorted(r.k for r in table.read().collect()) == [f"new{i}" for i in range(5)]
-    assert table.manifest().keys() == set(days)
-    assert all(isinstance(v, str) for v in table.manifest().values())
+    table = StoredTable(spark, os.path.join(scratch, "v"), schema)
+    assert table.publish(spark.createDataFrame([("a", D1), ("b", D2), ("c", D3), ("n", None)], schema)) == 4
+    # Day 2 is emptied, day 3 rewritten, day 1 and the null day kept.
+    table.publish(spark.createDataFrame([("c2", D3)], schema), [D2, D3])
+    assert keys(table.read()) == ["a", "c2", "n"]
+    assert keys(table.read().where("day is null")) == ["n"]
+    # A build failing while it runs leaves the table as it was.
+    broken = spark.createDataFrame([("x", D1)], schema).withColumn("k", F.raise_error(F.lit("build failed")))
+    for days in (None, [D1]):
+        with pytest.raises(Exception):
+            table.publish(broken, days)
+    same = StoredTable(spark, os.path.join(scratch, "v"), schema)
+    assert keys(same.read()) == ["a", "c2", "n"]
+    # A build may read the table that it replaces; the null day changes over like any other.
+    assert same.publish(same.read().where("day is null").withColumn("k", F.lit("m")), [None]) == 1
+    assert keys(same.read()) == ["a", "c2", "m"]
+    assert same.publish(spark.createDataFrame([], schema), [D1]) == 0
+    assert keys(same.read()) == ["c2", "m"]
+
+
+def test_replacing_a_table_can_keep_the_former_one(spark, scratch):
+    schema = spark.createDataFrame([], "k string, day date").schema
+    table = StoredTable(spark, os.path.join(scratch, "w"), schema, properties={"size": "3"})
+    table.publish(spark.createDataFrame([("a", D1), ("b", D2)], schema))
+    table.publish(table.read().where("k = 'a'").withColumn("k", F.lit("a2")), keep_as="w_in_may")
+    kept = StoredTable(spark, os.path.join(scratch, "w"), schema, name=f"{table.database}.w_in_may", properties={"size": "9"})
+    table.publish(spark.createDataFrame([("a3", D1)], schema), [D1])
+    assert keys(table.read()) == ["a3"] and keys(kept.read()) == ["a", "b"]
+    assert table.properties == kept.properties == {"size": "3"}
+    # A run stopped between the two renames of a replacement left the table under another name.
+    spark.sql(f"ALTER TABLE {table.name} RENAME TO {table._named('before')}")
+    assert keys(StoredTable(spark, os.path.join(scratch, "w"), schema).read()) == ["a3"]
+
+
+def test_compaction_merges_files_within_days(spark, scratch, monkeypatch):
+    schema = spark.createDataFrame([], "k string, day date").schema
+    table = StoredTable(spark, os.path.join(scratch, "c"), schema)
+    for i in range(4):
+        table.append(spark.createDataFrame([(f"a{i}", D1), (f"n{i}", None), *([("b", D2)] if i == 0 else [])], schema))
+    rows = ["a0", "a1", "a2", "a3", "b", "n0", "n1", "n2", "n3"]
+
+    def files():
+        found = table.read().select("day", "_metadata.file_path").distinct().groupBy("day").count()
+        return {r.day: r["count"] for r in found.collect()}
+
+    assert keys(table.read()) == rows and files() == {D1: 4, D2: 1, None: 4}
+    # Stopped after one day has changed over, the table is complete.
+    sql, moved = spark.sql, []
+
+    def stop(text, *args, **kwargs):
+        if " SET LOCATION " in text:
+            if moved:
+                raise RuntimeError("stopped")
+            moved.append(text)
+        return sql(text, *args, **kwargs)
+
+    monkeypatch.setattr(spark, "sql", stop)
+    with pytest.raises(RuntimeError):
+        table.compact()
+    monkeypatch.undo()
+    assert keys(table.read()) == rows
+    assert len(table.compact()) == 1 and files() == {D1: 1, D2: 1, None: 1}
+    assert table.compact() == [] and keys(table.read()) == rows
+    assert keys(table.read().where(F.col("day") == D1)) == rows[:4]
 
 
 def test_views_answer_sql(spark):
@@ -169,12 +213,3 @@ def test_views_answer_sql(spark):
     assert "user_changes" in names
     n = spark.sql("SELECT count(*) FROM user_changes WHERE op IN ('I', 'U', 'D')").first()[0]
     assert n == spark.read.parquet(f"{tables('sf0.001')}/user_changes.parquet").count()
-
-
-def test_versioned_table_publishes_an_emptied_day(spark, scratch):
-    schema = spark.createDataFrame([], "k string, day date").schema
-    table = VersionedTable(spark, os.path.join(scratch, "e"), schema)
-    d1 = date(2026, 5, 1)
-    table.publish(spark.createDataFrame([("a", d1)], schema))
-    assert table.publish(spark.createDataFrame([], schema), replace_days=[d1]) == 0
-    assert table.read().count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.parsing import LOAD_TS
 from cartwheel.operators import scd2
 from cartwheel.plans.base import Curated
-from cartwheel.plans.incremental import apply_user_batch
+from cartwheel.plans.incremental import publish_user_batch, users_table, with_bucket
 from cartwheel.schemas import USER_SNAPSHOT
 
 T0 = LOAD_TS
@@ -96,23 +97,36 @@ def test_neighbor_lookup_is_independent_of_bucket_size(spark):
     assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, narrow.collect()))
 
 
-def test_batch_application_equals_rebuild_and_replay_changes_nothing(spark):
+def test_batch_application_equals_rebuild_and_replay_changes_nothing(spark, scratch):
     snap, log = snapshot(spark), changes(spark)
     full = Curated(spark, None, user_snapshot=snap, user_changes=log).history
-    early = log.where(F.col("change_seq") <= 3)
-    late = log.where(F.col("change_seq") > 3)
-    # Each application reads the previous result as a stored table would be
-    # read, so lineage is cut between them.
-    start = Curated(spark, None, user_snapshot=snap, user_changes=early).history.checkpoint()
-    applied, touched = apply_user_batch(start, late)
-    applied = applied.checkpoint()
-    assert sorted(map(tuple, applied.collect())) == sorted(map(tuple, full.collect()))
-    again, touched_again = apply_user_batch(applied, late)
-    assert touched_again.count() == 0
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
+    want = sorted(map(tuple, full.collect()), key=repr)
+    early = Curated(spark, None, user_snapshot=snap, user_changes=log.where("change_seq <= 3")).history
+    late = log.where("change_seq > 3")
+
+    def stored(table):
+        return sorted(map(tuple, table.read().drop("bucket").collect()), key=repr)
+
+    table = users_table(spark, os.path.join(scratch, "late"), buckets=4)
+    table.publish(with_bucket(early, table))
+    assert publish_user_batch(table, late) and stored(table) == want
+    assert not publish_user_batch(table, late) and stored(table) == want
     # A batch mixing replayed and new rows applies only the new ones.
-    mixed, _ = apply_user_batch(start, log)
-    assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, full.collect()))
+    mixed = users_table(spark, os.path.join(scratch, "mixed"), buckets=4)
+    mixed.publish(with_bucket(early, mixed))
+    # The number of partitions stays that of the first run.
+    assert publish_user_batch(users_table(spark, os.path.join(scratch, "mixed"), buckets=7), log) and stored(mixed) == want
+
+
+def test_one_user_rewrites_one_partition(spark, scratch):
+    table = users_table(spark, os.path.join(scratch, "h"), buckets=16)
+    people = spark.range(500).select(F.concat(F.lit("u"), "id").alias("user_id"), *[
+        F.lit(None).cast(f.dataType).alias(f.name) for f in USER_SNAPSHOT if f.name != "user_id"])
+    table.publish(with_bucket(Curated(spark, None, user_snapshot=people, user_changes=changes(spark).limit(0)).history, table))
+    before = set(table.read().inputFiles())
+    publish_user_batch(table, spark.createDataFrame([change(1, T1, "U", "u7", "premium")], CHANGE_SCHEMA))
+    kept = before & set(table.read().inputFiles())
+    assert len(before) - len(kept) == 1 and table.read().count() == 501
 
 
 def test_as_of_never_returns_zero_length_versions(spark):
