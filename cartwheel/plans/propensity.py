@@ -1,7 +1,6 @@
 """Churn propensity: score current users by their likelihood to churn.
 
-A logistic regression (Spark MLlib, trained in parallel on the executors)
-learns from the past. Users who were live and not churned at a cutoff get
+A logistic regression (:mod:`cartwheel.operators.logistic`) learns from the past. Users who were live and not churned at a cutoff get
 features as of that cutoff, and the label is whether they churned
 (status inactive or suspended) or were deleted by the end of the log. The
 fitted model then scores every current user on the same features taken as
@@ -22,25 +21,23 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timedelta, timezone
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.parsing import parse_money
-from cartwheel.operators import scd2
+from cartwheel.operators import logistic, scd2
 from cartwheel.operators.changes import latest_by_key
 from cartwheel.operators.sequence import with_neighbor
 from cartwheel.plans.base import Curated
 from cartwheel.plans.users import CHURNED_STATUSES
+from cartwheel.session import checkpoint_root
 
 log = logging.getLogger("cartwheel.propensity")
 
 TRAIN_CUTOFF = datetime(2026, 6, 15, tzinfo=timezone.utc)
 LOG_END = datetime(2026, 7, 1, tzinfo=timezone.utc)
 ACTIVITY_DAYS = 14
+FOLDS = 5
 FEATURES = ("is_premium", "tenure_days", "changes", "status_changes", "orders",
             "completed_orders", "cancelled_orders", "completed_revenue", "events",
             "purchases", "sessions")
@@ -95,46 +92,26 @@ def training_set(c: Curated, cutoff: datetime) -> DataFrame:
     return labelled.withColumn("label", label).drop("_churned_now")
 
 
-def model_pipeline() -> Pipeline:
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ])
-
-
-def probability(model: PipelineModel) -> Column:
-    """The fitted probability as an expression over the feature columns.
+def churn_scores(spark: SparkSession, root: str, cutoff: datetime = TRAIN_CUTOFF,
+                 now: datetime = LOG_END) -> tuple[DataFrame, float | None]:
+    """(scores of current users, AUC of the model).
 
-    The scaling is folded in, so scoring ships numbers instead of the model.
+    Few users churn, so the AUC covers them all: each fifth of the users is scored by
+    a model fitted to the others.
     """
-    _, scaler, regression = model.stages
-    total = F.lit(float(regression.intercept))
-    for name, weight, mean, spread in zip(FEATURES, regression.coefficients, scaler.mean, scaler.std):
-        if spread > 0:
-            total = total + (F.col(name) - F.lit(float(mean))) * F.lit(float(weight / spread))
-    return 1 / (1 + F.exp(-total))
-
-
-def churn_scores(spark: SparkSession, root: str, cutoff: datetime = TRAIN_CUTOFF,
-                 now: datetime = LOG_END, seed: int = 42) -> tuple[DataFrame, float | None]:
-    """(scores of current users, held-out AUC of the model)."""
+    checkpoint_root(spark)
     c = Curated(spark, root)
-    train = training_set(c, cutoff).cache()
-    fit_part, held_out = train.randomSplit([0.8, 0.2], seed=seed)
-    labels = {r["label"] for r in fit_part.select("label").distinct().collect()}
-    if len(labels) < 2:
-        raise ValueError("training users need both churned and retained examples")
-    model = model_pipeline().fit(fit_part)
-    auc = None
-    if held_out.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
-        log.info("churn model held-out AUC %.3f", auc)
+    train = training_set(c, cutoff).select("user_id", "label", *FEATURES).checkpoint()
+    fold, unseen = F.pmod(F.xxhash64("user_id"), F.lit(FOLDS)), F.lit(None)
+    for k in range(FOLDS):
+        others = logistic.fit(train.where(fold != k), FEATURES, "label")
+        unseen = F.when(fold == k, others.probability()).otherwise(unseen)
+    auc = logistic.area_under_curve(train, unseen, "label")
+    log.info("churn model AUC %s", auc)
+    model = logistic.fit(train, FEATURES, "label")
     current = features_at(c, now).join(
         scd2.current_rows(c.users_scd2).select("user_id"), "user_id", "left_semi")
-    scored = current.select("user_id", "status", probability(model).alias("churn_score"), *FEATURES)
-    train.unpersist()
-    return scored, auc
+    return current.select("user_id", "status", model.probability().alias("churn_score"), *FEATURES), auc
 
 
 def churn_propensity(spark: SparkSession, root: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.operators import logistic
 from cartwheel.plans import clicks, orders, propensity, users
 from tests.conftest import tables
 
@@ -72,3 +75,30 @@ def test_churn_scores_cover_current_users(spark, root):
     assert {r.user_id for r in rows} == current
     assert all(0.0 <= r.churn_score <= 1.0 for r in rows)
     assert auc > 0.6
+
+
+def test_logistic_fit_finds_the_least_loss(spark):
+    # Made-up rows: the label follows two features, a third never varies.
+    pick = random.Random(4)
+    rows = []
+    for _ in range(400):
+        a, b = pick.gauss(5, 2), pick.gauss(0, 30)
+        rows.append((a, b, 1.0, float(pick.random() < 1 / (1 + math.exp(4 - a - b / 20)))))
+    data = spark.createDataFrame(rows, "a double, b double, same double, y double").cache()
+    model = logistic.fit(data, ("a", "b", "same"), "y", penalty=0.01)
+    spreads = [np.std([r[i] for r in rows]) for i in (0, 1)]
+
+    def loss(constant, a, b):
+        z = [constant + a * r[0] + b * r[1] for r in rows]
+        fit = sum(math.log1p(math.exp(v)) - r[3] * v for v, r in zip(z, rows)) / len(rows)
+        return fit + 0.005 * ((a * spreads[0]) ** 2 + (b * spreads[1]) ** 2)
+
+    constant, a, b, same = model.weights
+    assert same == 0 and a > 0 and b > 0
+    for moved in ((0.01, 0, 0), (-0.01, 0, 0), (0, 0.002, 0), (0, -0.002, 0), (0, 0, 0.0002), (0, 0, -0.0002)):
+        assert loss(constant, a, b) < loss(constant + moved[0], a + moved[1], b + moved[2])
+    scores = [(r.p, r.y) for r in data.select(model.probability().alias("p"), "y").collect()]
+    ones, zeros = [p for p, y in scores if y], [p for p, y in scores if not y]
+    want = sum((p > q) + (p == q) / 2 for p in ones for q in zeros) / len(ones) / len(zeros)
+    assert abs(logistic.area_under_curve(data, model.probability(), "y") - want) < 1e-3
+    assert logistic.area_under_curve(data.where("y = 1"), model.probability(), "y") is None
