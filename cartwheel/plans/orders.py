@@ -51,20 +51,26 @@ def order_status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts at each stage of the order fact job."""
+    """Row counts at each stage of the order fact job, from one pass over each table.
+
+    Every order carries how many load and change rows it had. Orders are summed per
+    user before they meet the users, so a user with very many is one row there.
+    """
     c = Curated(spark, root)
-    matched = c.fact.join(c.current_users.select("user_id"), "user_id", "left_semi")
-
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-
-    stages = [("order_load", c.raw.order_snapshot), ("order_changes", c.raw.order_changes),
-              ("latest_orders", c.latest_orders()), ("current_users", c.current_users),
-              ("fact_orders", c.fact), ("fact_orders_with_user", matched)]
-    out = stage(*stages[0])
-    for name, df in stages[1:]:
-        out = out.unionByName(stage(name, df))
-    return out
+    entries = c.order_log.withColumn("changed", (F.col("change_seq") != 0).cast("long"))
+    last = F.max_by(F.struct("op", "user_id"), "change_seq")
+    orders = (entries.groupBy("order_id").agg(last.alias("last"), F.sum("changed").alias("changes"),
+                                              (F.count(F.lit(1)) - F.sum("changed")).alias("loads"))
+              .groupBy("last.user_id").agg(F.sum("loads").alias("loads"), F.sum("changes").alias("changes"),
+                                           F.count_if(F.col("last.op") != "D").alias("live")))
+    users = (latest_by_key(c.user_log.select("user_id", "change_seq", "op"), "user_id").where("op != 'D'")
+             .select("user_id", F.lit(1).alias("current")))
+    stages = {"order_load": F.sum("loads"), "order_changes": F.sum("changes"), "latest_orders": F.sum("live"),
+              "current_users": F.sum("current"), "fact_orders": F.sum("live"),
+              "fact_orders_with_user": F.sum(F.col("live") * F.col("current"))}
+    counts = orders.join(users, "user_id", "full").agg(*(
+        F.coalesce(count, F.lit(0)).cast("long").alias(name) for name, count in stages.items()))
+    return counts.unpivot([], list(stages), "stage", "rows")
 
 
 def order_delete(spark: SparkSession, root: str) -> DataFrame:
