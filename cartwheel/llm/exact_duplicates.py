@@ -31,10 +31,17 @@ def digest(text: Column | str) -> Column:
 
 
 class DigestIndex:
-    """Digests of all texts added so far, kept below ``path``."""
+    """Digests of all texts added so far, kept below ``path``.
+
+    ``buckets`` counts for a new index only: its number of buckets is stored with
+    it, because files dealt to other buckets would not be found again.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path, buckets
+        self.spark, self.path = spark, path
+        settings = f"{path}/_settings"  # readers of the folder skip names that begin like this
+        spark.range(1).select(F.lit(buckets).alias("buckets")).coalesce(1).write.mode("ignore").json(settings)
+        self.buckets = buckets = spark.read.schema("buckets int").json(settings).first().buckets
         self.table = f"digests_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({DIGEST} STRING, keep_id BIGINT) USING parquet "
                   f"CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {buckets} BUCKETS LOCATION '{path}'")

@@ -23,6 +23,13 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+def _gnu_header(name: str, version: str, program: str = "This program") -> str:
+    """The notice that GNU licences ask for at the top of each file."""
+    return (f"{program} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as "
+            f"published by the Free Software Foundation; either version {version} of the License, or (at your option) any "
+            "later version.")
+
+
 BSD_DISCLAIMER = (
     'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
     "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
@@ -35,7 +42,7 @@ BSD_DISCLAIMER = (
 TEMPLATES: dict[str, list[str]] = {
     "AGPL-3.0": [
         "Licensed under the GNU Affero General Public License, version 3.",
-        "You should have received a copy of the GNU Affero General Public License along with this program.",
+        _gnu_header("Affero General Public License", "3"),
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -68,6 +75,18 @@ TEMPLATES: dict[str, list[str]] = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
     "CC-BY-SA-4.0": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -78,19 +97,25 @@ TEMPLATES: dict[str, list[str]] = {
     ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
+        _gnu_header("General Public License", "2"),
         "SPDX-License-Identifier: GPL-2.0-only",
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "You should have received a copy of the GNU General Public License along with this program.",
+        _gnu_header("General Public License", "3"),
         "SPDX-License-Identifier: GPL-3.0-only",
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "LGPL-2.1": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        _gnu_header("Lesser General Public License", "2.1", "This library"),
+    ],
     "LGPL-3.0": [
         "Licensed under the GNU Lesser General Public License, version 3.",
+        _gnu_header("Lesser General Public License", "3", "This library"),
     ],
     "MIT": [
         "Released under the MIT License.",

@@ -37,9 +37,19 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near.near_duplicates(_table(spark, folder, "documents"))
 
 
+#: Setting of the session that holds the secret of the pseudonyms.
+SECRET = "spark.cartwheel.pseudonyms.secret"
+
+
 def pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with personal numbers and dates replaced by pseudonyms."""
-    return personal.pseudonymised(_table(spark, folder, "documents"), secret="change-me")
+    """Documents with personal numbers and dates replaced by pseudonyms.
+
+    Whoever knows the secret can undo them, so it has no default.
+    """
+    secret = spark.conf.get(SECRET, "")
+    if not secret:
+        raise ValueError(f"set {SECRET} to a secret of your own")
+    return personal.pseudonymised(_table(spark, folder, "documents"), secret=secret)
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
