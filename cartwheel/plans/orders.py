@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import datetime, timezone
 
@@ -16,10 +17,18 @@ from cartwheel.operators.changes import distinct_changes, latest_by_key
 from cartwheel.operators.quality import FACT_ORDERS_RULES, check_quality
 from cartwheel.plans.base import Curated
 from cartwheel.plans.users import CURRENT_USERS_SQL, USER_HISTORY_SQL
-from cartwheel.schemas import FACT_ORDERS_TABLE, ORDER_COLUMNS, REFUSED_ORDER_CHANGES_TABLE
+from cartwheel.schemas import (
+    FACT_ORDER_ITEMS,
+    FACT_ORDERS_TABLE,
+    ORDER_COLUMNS,
+    REFUSED_ORDER_CHANGES_TABLE,
+    with_day_field,
+)
 from cartwheel.session import work_dir
 from cartwheel.sinks.tables import StoredTable, with_day
 
+log = logging.getLogger("cartwheel.orders")
+
 # Statuses an order can have.
 ORDER_STATUSES = ("pending", "completed", "cancelled")
 MONEY = "decimal(20,2)"
@@ -110,6 +119,25 @@ def order_items_cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     return items
 
 
+def fact_order_items(c: Curated) -> DataFrame:
+    """The lines of current orders with their product, order and customer status."""
+    fact = c.fact.select("order_id", "user_id", "order_date", "order_status", "user_status")
+    products = c.raw.products.select("product_id", F.col("name").alias("product_name"), "category")
+    amount = (F.col("quantity").cast("decimal(10,0)") * F.col("price_at_time")).cast(MONEY)
+    return (c.raw.order_items.join(fact, "order_id").join(products, "product_id", "left")
+            .withColumn("line_amount", amount).select(*FACT_ORDER_ITEMS.fieldNames()))
+
+
+def fact_order_items_build(spark: SparkSession, root: str) -> DataFrame:
+    """Store the order line facts by day of order_date, and log how many lines have a current order."""
+    c = Curated(spark, root)
+    table = StoredTable(spark, os.path.join(work_dir(spark, "order-items"), "fact_order_items"),
+                        with_day_field(FACT_ORDER_ITEMS))
+    written, read = table.publish(with_day(fact_order_items(c), "order_date")), c.raw.order_items.count()
+    log.info("fact_order_items: %d lines read, %d written, %d left out", read, written, read - written)
+    return table.read().drop("day")
+
+
 def order_change_problems(changes: DataFrame) -> DataFrame:
     """Order change rows that break the expected shape, one row per (change_seq, reason)."""
     live = F.col("op").isin("I", "U")
@@ -345,7 +373,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 # reports above return, over views named like the raw tables. Tests compare
 # each report with its statement.
 
-def _money_sql(text: str) -> str:
+def money_sql(text: str) -> str:
     clean = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
     return (f"CASE WHEN regexp_full_match({clean}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
             f"THEN TRY_CAST({clean} AS DECIMAL(10,2)) END")
@@ -378,7 +406,7 @@ WHERE rn = 1
 
 def _fact_sql(latest: str) -> str:
     return f"""
-SELECT o.order_id, o.user_id, o.order_date, {_money_sql('o.total_amount')} AS total_amount,
+SELECT o.order_id, o.user_id, o.order_date, {money_sql('o.total_amount')} AS total_amount,
        o.order_status, u.name AS user_name, u.email AS user_email, u.status AS user_status
 FROM ({latest}) o LEFT JOIN ({CURRENT_USERS_SQL}) u ON o.user_id = u.user_id
 """
@@ -432,7 +460,7 @@ SELECT change_seq, 'bad_op' AS reason, order_id, op FROM c
 WHERE op IS NULL OR op NOT IN ('I', 'U', 'D')
 UNION ALL
 SELECT change_seq, 'bad_amount', order_id, op FROM c
-WHERE op IN ('I', 'U') AND ({_money_sql('total_amount')}) IS NULL
+WHERE op IN ('I', 'U') AND ({money_sql('total_amount')}) IS NULL
 UNION ALL
 SELECT change_seq, 'bad_status', order_id, op FROM c
 WHERE op IN ('I', 'U')
@@ -584,3 +612,10 @@ SELECT order_day, coalesce(r.orders, 0) AS reported_orders, coalesce(n.orders, 0
 FROM reported r FULL JOIN now n USING (order_day)
 WHERE coalesce(r.orders, 0) <> coalesce(n.orders, 0) OR r.revenue IS DISTINCT FROM n.revenue
 """
+
+FACT_ORDER_ITEMS_SQL = f"""
+SELECT i.item_id, i.order_id, i.product_id, i.quantity, i.price_at_time,
+       CAST(i.quantity * i.price_at_time AS DECIMAL(20,2)) AS line_amount, p.name AS product_name, p.category,
+       f.user_id, f.order_date, f.order_status, f.user_status
+FROM order_items i JOIN ({FACT_ORDERS_SQL}) f USING (order_id) LEFT JOIN products p USING (product_id)
+"""

@@ -61,6 +61,11 @@ ORDER_ITEMS = _schema(
     ("item_id", StringType()), ("order_id", StringType()), ("product_id", StringType()),
     ("quantity", IntegerType()), ("price_at_time", DecimalType(10, 2)))
 
+FACT_ORDER_ITEMS = _schema(
+    *[(f.name, f.dataType) for f in ORDER_ITEMS], ("line_amount", DecimalType(20, 2)), ("product_name", StringType()),
+    ("category", StringType()), ("user_id", StringType()), ("order_date", TimestampType()), ("order_status", StringType()),
+    ("user_status", StringType()))
+
 
 def with_day_field(schema: StructType, name: str = "day") -> StructType:
     """``schema`` plus the date partition column."""
