@@ -62,11 +62,6 @@ def checked_ops(df: DataFrame, op: str = "op") -> DataFrame:
     ).otherwise(F.col(op)))
 
 
-def changes_of(log: DataFrame, op: str) -> DataFrame:
-    """The log rows of one operation (``I``, ``U`` or ``D``)."""
-    return log.where(F.col("op") == op)
-
-
 def op_counts(log: DataFrame, entity: str) -> DataFrame:
     """Rows per op of one log, labelled with the entity name."""
     return log.groupBy("op").count().select(F.lit(entity).alias("entity"), "op", "count")
