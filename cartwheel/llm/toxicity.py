@@ -1,18 +1,23 @@
 """Score texts for toxicity with two Kneser-Ney language models.
 
-One bigram model is trained on toxic texts, one on ordinary texts. Both
-discount what they have seen and pass the rest on to shared backoff counts: the
-number of documents of the whole corpus in which a word occurs. A word that
-neither class has seen therefore says nothing, and a rare one says little.
-
-A text's evidence is the difference of its two log-likelihoods per word, over
-the whole text and over its most toxic short passages, since a long text can
-hold one insult. A logistic regression turns this evidence into a probability.
-
-The models are fitted on a bounded sample of labelled documents, ``sample`` per
-class, and keep at most ``expressions`` words and as many word pairs. One half
-of the sample trains the language models, the other one the regression. The
-backoff counts and the scores cover all documents.
+One model is trained on toxic texts, one on ordinary texts. Each gives the
+probability of a word after the one before it, and backs off to the word alone:
+to the number of different words of its class that the word follows. Both
+classes back off further to the same counts: the number of different words that
+the word follows in the whole corpus. A word that neither class has seen
+therefore says nothing, and one that the corpus has everywhere says little. The
+discounts of what was seen once, twice and more often come from the counts.
+
+A text's evidence is the difference of its two log-likelihoods per word, and
+that of its most toxic short passages, since a long text can hold one insult.
+It is taken of words after others, and of words alone. A logistic regression
+turns it into a probability.
+
+The class models are trained on a bounded sample of labelled documents: at most
+``sample`` per class with together at most ``SAMPLE_BYTES``. To learn the
+regression, each of ``FOLDS`` parts of the sample is judged by models of the
+other parts. The counts that the classes share, and the scores, cover all
+documents.
 
 Null and empty texts have no evidence and get the score that the regression
 gives to that.
@@ -25,141 +30,204 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm import hashing as H
+from cartwheel.llm.lookup import binary, values
 from cartwheel.llm.rows import small_batches
 from cartwheel.session import checkpoint_root
 
 #: Lengths, in words, of the passages of which the most toxic one counts.
 PASSAGES = (1, 3, 12)
-#: A word or pair must occur in so many sampled documents to be kept.
-SEEN = 4
-DISCOUNT = 0.75
+EVIDENCE = 2 * (1 + len(PASSAGES))
+FOLDS = 3
+#: Bound on the sampled texts of a class. Texts over a sixteenth of it aren't sampled.
+SAMPLE_BYTES = 16 << 20
+#: Text per task that counts the pairs of words of the corpus.
+TASK_BYTES = 32 << 20
+#: Comes before the first word of a text.
+START = H.U(0)
+
+
+def _previous(words: H.Words) -> np.ndarray:
+    """The hash of the word before each word."""
+    before = np.roll(words.hashes, 1)
+    before[words.bounds[:-1][np.diff(words.bounds) > 0]] = START
+    return before
 
 
-def _pairs(words: H.Words) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the words that follow another word of their text, and the pairs' hashes."""
-    at = H.whole_runs(words.bounds, 2)
-    return at + 1, H.runs(words.hashes, 2)[at]
+def _pairs(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return H.mix(previous * H.STEPS[0] + word)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is among the sorted keys, and where."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return keys[place] == wanted, place
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per class: occurrences and documents of each word and word pair of a batch."""
+    """How often each word follows another one, by class and fold."""
     for batch in batches:
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
+        part = (batch.column("fold").to_numpy() * 2 + batch.column("toxic").to_numpy()).astype(np.int32)
         for piece in H.pieces(batch.column("text")):
             words = H.words(piece, lower=True)
-            row = words.text
-            at, pairs = _pairs(words)
-            for size, keys, rows in ((1, words.hashes, row), (2, pairs, row[at])):
-                order = np.lexsort((rows, keys))
-                keys, rows = keys[order], rows[order]
-                new = np.ones(len(keys), bool)
-                new[1:] = keys[1:] != keys[:-1]
-                first = np.flatnonzero(new)
-                if not len(first):
-                    continue
-                doc = new.copy()
-                doc[1:] |= rows[1:] != rows[:-1]
-                bad = toxic[piece.first + rows] == 1
-                sums = [np.add.reduceat(x.astype(np.int64), first) for x in (bad, ~bad, doc)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), size, np.int32)), pa.array(H.signed(keys[first])), *map(pa.array, sums)],
-                    ["size", "key", "toxic", "ordinary", "docs"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(H.signed(_previous(words))), pa.array(H.signed(words.hashes)), pa.array(part[piece.first + words.text])],
+                ["previous", "word", "part"])
 
 
 @dataclass
 class Model:
     """Differences of log-likelihood, toxic less ordinary.
 
-    A known pair of words has its own; any other word has that of the word.
+    ``alone`` is that of a word by itself and ``unknown`` that of all words not
+    listed. ``pair`` is that of a word after another one; for pairs not listed,
+    the first word's ``weight`` adds to the second one's ``alone``.
     """
 
     words: np.ndarray
-    word: np.ndarray
+    alone: np.ndarray
+    weight: np.ndarray
+    unknown: float
     pairs: np.ndarray
     pair: np.ndarray
 
+    def likelihoods(self, words: H.Words) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the difference after the word before it, and alone."""
+        previous = _previous(words)
+        known, place = _find(self.words, words.hashes)
+        alone = np.where(known, self.alone[place], self.unknown)
+        known, place = _find(self.words, previous)
+        after = alone + np.where(known, self.weight[place], 0)
+        known, place = _find(self.pairs, _pairs(previous, words.hashes))
+        if len(self.pairs):
+            after = np.where(known, self.pair[place], after)
+        return after, alone
+
     def evidence(self, piece: H.Texts) -> np.ndarray:
-        """Per text: the mean over all words, and the highest sums of passages."""
+        """Per text: the means over all words, and the highest sums of passages."""
         words = H.words(piece, lower=True)
-        known, place = _find(self.words, words.hashes)
-        value = np.where(known, self.word[place], 0.0)
-        at, pairs = _pairs(words)
-        have, where = _find(self.pairs, pairs)
-        value[at[have]] = self.pair[where[have]]
         count, first = np.diff(words.bounds), words.bounds[:-1]
-        total = np.concatenate(([0.0], np.cumsum(value)))
-        out = np.zeros((len(piece), 1 + len(PASSAGES)))
-        out[:, 0] = (total[words.bounds[1:]] - total[first]) / np.maximum(count, 1)
         some = np.flatnonzero(count)
-        for i, n in enumerate(PASSAGES, 1):
-            if len(some):
-                # A passage ends with its text.
-                end = np.minimum(np.arange(len(value)) + n, np.repeat(words.bounds[1:], count))
-                out[some, i] = np.maximum.reduceat(total[end] - total[:-1], first[some])
-        return out
+        columns = []
+        for value in self.likelihoods(words):
+            total = np.concatenate(([0.0], np.cumsum(value, dtype=float)))
+            columns.append((total[words.bounds[1:]] - total[first]) / np.maximum(count, 1))
+            for n in PASSAGES:
+                highest = np.zeros(len(piece))
+                if len(some):
+                    # A passage ends with its text.
+                    end = np.minimum(np.arange(len(value)) + n, np.repeat(words.bounds[1:], count))
+                    highest[some] = np.maximum.reduceat(total[end] - total[:-1], first[some])
+                columns.append(highest)
+        return np.column_stack(columns)
+
+
+def followed(texts: DataFrame, words: np.ndarray) -> np.ndarray:
+    """Number of different words that each of the words follows in the texts; last, that of all others.
+
+    ``words`` are sorted hashes. The start of a text counts as a word before it.
+    """
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(words)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES + 1)
+    # A pair is one number: the place of a listed word and 39 bits of the pair's hash, or 63 bits for any other word.
+    other, bits = H.U(1 << 63), H.U(39)
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
+            for piece in H.pieces(batch.column("text")):
+                each = H.words(piece, lower=True)
+                known, place = _find(shared.value, each.hashes)
+                pair = _pairs(_previous(each), each.hashes)
+                found.append(np.unique(np.where(known, place.astype(np.uint64) << bits | pair >> (H.U(64) - bits), pair | other)))
+            pairs = np.unique(np.concatenate(found))
+            if len(pairs):
+                task = (H.mix(pairs) % H.U(tasks)).astype(np.int32)
+                order = np.argsort(task, kind="stable")
+                at = np.searchsorted(task[order], np.arange(tasks + 1))
+                full = np.flatnonzero(np.diff(at))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(full.astype(np.int32)), binary(pairs[order], np.append(at[full], len(pairs)))], ["task", "pairs"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(0, np.uint64)
+        for batch in batches:
+            pairs = np.unique(np.concatenate((pairs, values(batch.column("pairs"))[0])))
+        place = np.where(pairs >= other, H.U(len(shared.value)), pairs >> bits).astype(np.int64)
+        place, times = np.unique(place, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(times)], ["place", "times"])
+
+    rows = (texts.select("text").mapInArrow(distinct, "task int, pairs binary").repartitionById(tasks, "task")
+            .mapInArrow(count, "place long, times long").groupBy("place").agg(F.sum("times").alias("times")).toArrow())
+    out = np.zeros(len(words) + 1)
+    out[rows["place"].to_numpy()] = rows["times"].to_numpy()  # as many as there are words
+    return out
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return keys[place] == wanted, place
 
+def _discounts(times: np.ndarray) -> np.ndarray:
+    """What to take from each count: more from those that chance explains.
 
-def _backoff(texts: DataFrame, keys: np.ndarray) -> np.ndarray:
-    """Number of documents of the corpus that have each of the words."""
-    shared = texts.sparkSession.sparkContext.broadcast(keys)
+    Estimated from the numbers of things seen once to four times (Chen and Goodman).
+    """
+    n = [max(int((times == i).sum()), 1) for i in range(1, 5)]
+    once = n[0] / (n[0] + 2 * n[1])
+    rates = [np.clip(i - (i + 1) * once * n[i] / n[i - 1], 0.1, i - 0.05) for i in (1, 2, 3)]
+    return np.array([0.0, *rates])[np.minimum(times, 3)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for piece in H.pieces(batch.column("text")):
-                words = H.words(piece, lower=True)
-                known, place = _find(shared.value, words.hashes)
-                seen = np.unique(words.text[known] * len(total) + place[known])
-                total += np.bincount(seen % len(total), minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "docs"])
-
-    rows = texts.select("text").mapInArrow(count, "at long, docs long").groupBy("at").agg(F.sum("docs")).collect()
-    out = np.zeros(len(keys))
-    for at, docs in rows:  # as many as the model has words
-        out[at] = docs
-    return out
 
+@dataclass
+class Counts:
+    """Pairs of words of the sample, by places in ``words``, and how often each part has them."""
 
-def trained(texts: DataFrame, sample: DataFrame, expressions: int = 100_000) -> Model:
-    """Both language models, from sampled texts with their label ``toxic``."""
-    counts = sample.mapInArrow(_counted, "size int, key long, toxic long, ordinary long, docs long").groupBy(
-        "size", "key").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "docs"))).where(F.col("docs") >= SEEN)
-    tables = []
-    for size in (1, 2):
-        rows = (counts.where(F.col("size") == size).orderBy(F.desc("docs"), "key").limit(expressions)
-                .select("key", "toxic", "ordinary").toPandas())
-        keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+    words: np.ndarray
+    previous: np.ndarray
+    word: np.ndarray
+    times: np.ndarray
+    shared: np.ndarray
+
+    def model(self, without: int | None = None) -> Model:
+        """Both classes' models, from all folds but one."""
+        size = len(self.words)
+        alone, weight, unknown, pair = [], [], [], []
+        for toxic in (1, 0):
+            times = sum(self.times[2 * fold + toxic] for fold in range(FOLDS) if fold != without)
+            follows = np.bincount(self.word, times > 0, size).astype(np.int64)
+            less = _discounts(follows)
+            rest = (less.sum() + 1e-9) / max(follows.sum(), 1)
+            single = (follows - less) / max(follows.sum(), 1) + rest * self.shared
+            less = _discounts(times)
+            begun = np.maximum(np.bincount(self.previous, times, size), 1)
+            left = np.bincount(self.previous, less, size) / begun
+            left[left == 0] = 1  # nothing was seen after this word
+            pair.append(np.log((times - less) / begun[self.previous] + left[self.previous] * single[self.word]))
+            alone.append(np.log(single))
+            weight.append(np.log(left))
+            unknown.append(np.log(rest))
+        keys = _pairs(self.words[self.previous], self.words[self.word])
         order = np.argsort(keys)
-        tables.append((keys[order], rows[["toxic", "ordinary"]].to_numpy(float)[order]))
-    (words, seen), (pairs, together) = tables
-    if not len(words):
-        none = np.zeros(1, np.uint64)
-        return Model(none, np.zeros(1), none, np.zeros(1))
-    shared = _backoff(texts, words) + 1
-    shared /= shared.sum()
-    total = seen.sum(axis=0) + 1
-    # Interpolated models: discounted counts, plus what the discounts leave times the backoff.
-    left = (DISCOUNT * (seen > 0).sum(axis=0) + 1) / total
-    single = np.maximum(seen - DISCOUNT, 0) / total + left * shared[:, None]
-    # Pairs are compared as expressions of their own; both classes' counts together are their backoff.
-    all_pairs = together.sum(axis=0) + 1
-    spare = (DISCOUNT * (together > 0).sum(axis=0) + 1) / all_pairs
-    both = (together.sum(axis=1) + 1) / (together.sum() + len(pairs) + 1)
-    double = np.maximum(together - DISCOUNT, 0) / all_pairs + spare * both[:, None]
-    if not len(pairs):
-        pairs, double = np.zeros(1, np.uint64), np.ones((1, 2))
-    log = np.log(single)
-    return Model(words, log[:, 0] - log[:, 1], pairs, np.log(double[:, 0]) - np.log(double[:, 1]))
+        return Model(self.words, *((x[0] - x[1]).astype(np.float32) for x in (alone, weight)), float(unknown[0] - unknown[1]),
+                     keys[order], (pair[0] - pair[1])[order].astype(np.float32))
+
+
+def counts(texts: DataFrame, sample: DataFrame) -> Counts:
+    """Count the pairs of a bounded sample (text, toxic, fold), and in all texts what its words follow."""
+    rows = (sample.mapInArrow(_counted, "previous long, word long, part int")
+            .groupBy("previous", "word", "part").agg(F.count("*").cast("int").alias("times")).toArrow())
+    previous, word = (rows[c].to_numpy().view(np.uint64) for c in ("previous", "word"))
+    words = np.union1d(np.append(previous, START), word)
+    both = np.searchsorted(words, previous) * len(words) + np.searchsorted(words, word)
+    both, place = np.unique(both, return_inverse=True)
+    times = np.zeros((2 * FOLDS, len(both)), np.int32)
+    times[rows["part"].to_numpy(), place] = rows["times"].to_numpy()
+    shared = followed(texts, words) + 1e-3  # the start of a text follows nothing
+    return Counts(words, both // len(words), both % len(words), times, shared[:-1] / shared.sum())
 
 
 def _regression(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -180,10 +248,26 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("long").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def _evidence(sample: DataFrame, model: Model) -> list:
+    """Label and evidence of each sampled text."""
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in H.pieces(batch.column("text")):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("toxic").slice(piece.first, len(piece)),
+                     pa.array(shared.value.evidence(piece).tolist(), pa.list_(pa.float64()))], ["toxic", "evidence"])
+
+    rows = sample.mapInArrow(evidence, "toxic int, evidence array<double>").collect()
+    shared.unpersist()
+    return rows
+
+
 Scorer = Callable[[H.Texts], np.ndarray]
 
 
-def scorer(documents: DataFrame, labels: DataFrame, sample: int = 5_000, expressions: int = 100_000) -> Scorer:
+def scorer(documents: DataFrame, labels: DataFrame, sample: int = 5_000) -> Scorer:
     """Fit everything and return the function that scores some texts in a task."""
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -196,18 +280,17 @@ def scorer(documents: DataFrame, labels: DataFrame, sample: int = 5_000, express
     chosen = known.where("toxic = 1").orderBy(order, "id").limit(sample).unionByName(
         known.where("toxic = 0").orderBy(order, "id").limit(sample))
     # The sample has at most 2 * sample rows of two numbers.
+    so_far = Window.partitionBy("toxic").orderBy(order, "id").rowsBetween(Window.unboundedPreceding, 0)
     learnt = (texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-              .select("text", "toxic", (F.xxhash64("id", F.lit(9)) % 2 == 0).alias("fit")).checkpoint())
-    model = spark.sparkContext.broadcast(trained(texts, learnt.where("not fit"), expressions))
-
-    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in H.pieces(batch.column("text")):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("toxic").slice(piece.first, len(piece)),
-                     pa.array(model.value.evidence(piece).tolist(), pa.list_(pa.float64()))], ["toxic", "evidence"])
-
-    rows = learnt.where("fit").mapInArrow(evidence, "toxic int, evidence array<double>").collect()  # half the sample
+              .where(F.octet_length("text") <= SAMPLE_BYTES // 16)
+              .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far)).where(F.col("bytes") <= SAMPLE_BYTES)
+              .repartition(spark.sparkContext.defaultParallelism, "id")
+              .select("text", "toxic", F.pmod(F.xxhash64("id", F.lit(9)), F.lit(FOLDS)).cast("int").alias("fold")).checkpoint())
+    seen = counts(texts, learnt)
+    rows = []
+    for fold in range(FOLDS):
+        rows += _evidence(learnt.where(F.col("fold") == fold), seen.model(without=fold))
+    model = spark.sparkContext.broadcast(seen.model())
     y = np.array([r.toxic for r in rows], float)
     share = sizes.get(1, 0) / max(sum(sizes.values()), 1)
     if len(set(y.tolist())) == 2:
@@ -217,7 +300,7 @@ def scorer(documents: DataFrame, labels: DataFrame, sample: int = 5_000, express
         weight = np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean()))
         beta = _regression((x - middle) / spread, y, weight)
     else:
-        middle, spread = np.zeros(1 + len(PASSAGES)), np.ones(1 + len(PASSAGES))
+        middle, spread = np.zeros(EVIDENCE), np.ones(EVIDENCE)
         beta = np.append(np.zeros(len(middle)), np.log((share + 1e-9) / (1 - share + 1e-9)))
 
     def score(piece: H.Texts) -> np.ndarray:
@@ -227,7 +310,7 @@ def scorer(documents: DataFrame, labels: DataFrame, sample: int = 5_000, express
     return score
 
 
-def scored(documents: DataFrame, labels: DataFrame, sample: int = 5_000, expressions: int = 100_000) -> DataFrame:
+def scored(documents: DataFrame, labels: DataFrame, sample: int = 5_000) -> DataFrame:
     """The probability that each document would be labelled toxic.
 
     Needs doc_id and text of ``documents``, doc_id and toxic (0 or 1) of
@@ -235,7 +318,7 @@ def scored(documents: DataFrame, labels: DataFrame, sample: int = 5_000, express
     row of ``documents``: doc_id, held_out, score and predicted (1 from 0.5).
     Without labels of both classes every score is their share of toxic ones.
     """
-    score = scorer(documents, labels, sample, expressions)
+    score = scorer(documents, labels, sample)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,9 +331,9 @@ def scored(documents: DataFrame, labels: DataFrame, sample: int = 5_000, express
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def accepted(documents: DataFrame, labels: DataFrame, sample: int = 5_000, expressions: int = 100_000) -> DataFrame:
+def accepted(documents: DataFrame, labels: DataFrame, sample: int = 5_000) -> DataFrame:
     """The documents with a score below 0.5, with all their columns."""
-    score = scorer(documents, labels, sample, expressions)
+    score = scorer(documents, labels, sample)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
