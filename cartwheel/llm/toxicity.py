@@ -34,7 +34,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm import hashing as H
-from cartwheel.llm.lookup import binary, values
 from cartwheel.llm.rows import small_batches
 from cartwheel.session import checkpoint_root
 
@@ -42,8 +41,8 @@ from cartwheel.session import checkpoint_root
 PASSAGES = (1, 3, 12)
 EVIDENCE = 2 * (1 + len(PASSAGES))
 FOLDS = 3
-#: Bound on the sampled texts of a class. Texts over a sixteenth of it aren't sampled.
-SAMPLE_BYTES = 16 << 20
+#: Bound on the sampled texts of a class. Texts over a eighth of it aren't sampled.
+SAMPLE_BYTES = 8 << 20
 #: Text per task that counts the pairs of words of the corpus.
 TASK_BYTES = 32 << 20
 #: Comes before the first word of a text.
@@ -127,42 +126,54 @@ class Model:
         return np.column_stack(columns)
 
 
+def _packed(pairs: np.ndarray) -> bytes:
+    """Sorted numbers below 2**48, byte by byte, so that their equal upper bytes compress well."""
+    return pairs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+
+def _unpacked(cell: bytes) -> np.ndarray:
+    columns = np.frombuffer(cell, np.uint8).reshape(6, -1)
+    whole = np.zeros((columns.shape[1], 8), np.uint8)
+    whole[:, :6] = columns.T
+    return whole.view("<u8")[:, 0]
+
+
 def followed(texts: DataFrame, words: np.ndarray) -> np.ndarray:
-    """Number of different words that each of the words follows in the texts; last, that of all others.
+    """Number of different words that each of the words follows in the texts.
 
-    ``words`` are sorted hashes. The start of a text counts as a word before it.
+    ``words`` are sorted hashes, fewer than 2**24, with that of ``START``. All
+    other words count as one, which comes last in the result.
     """
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(words)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES + 1)
-    # A pair is one number: the place of a listed word and 39 bits of the pair's hash, or 63 bits for any other word.
-    other, bits = H.U(1 << 63), H.U(39)
+    other, bits = len(words), 24
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = np.searchsorted(shared.value, START)
         for batch in batches:
-            found = [np.zeros(0, np.uint64)]
+            found = [np.zeros(0, np.int64)]
             for piece in H.pieces(batch.column("text")):
                 each = H.words(piece, lower=True)
                 known, place = _find(shared.value, each.hashes)
-                pair = _pairs(_previous(each), each.hashes)
-                found.append(np.unique(np.where(known, place.astype(np.uint64) << bits | pair >> (H.U(64) - bits), pair | other)))
+                place = np.where(known, place, other)
+                before = np.roll(place, 1)
+                before[each.bounds[:-1][np.diff(each.bounds) > 0]] = start
+                found.append(np.unique(place << bits | before))
             pairs = np.unique(np.concatenate(found))
-            if len(pairs):
-                task = (H.mix(pairs) % H.U(tasks)).astype(np.int32)
-                order = np.argsort(task, kind="stable")
-                at = np.searchsorted(task[order], np.arange(tasks + 1))
-                full = np.flatnonzero(np.diff(at))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(full.astype(np.int32)), binary(pairs[order], np.append(at[full], len(pairs)))], ["task", "pairs"])
+            task = (H.mix(pairs.astype(np.uint64)) % H.U(tasks)).astype(np.int32)
+            order = np.argsort(task, kind="stable")
+            full, first = np.unique(task[order], return_index=True)
+            cells = [_packed(cell) for cell in np.split(pairs[order], first[1:])] if len(full) else []
+            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(cells, pa.binary())], ["task", "pairs"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(0, np.uint64)
         for batch in batches:
-            pairs = np.unique(np.concatenate((pairs, values(batch.column("pairs"))[0])))
-        place = np.where(pairs >= other, H.U(len(shared.value)), pairs >> bits).astype(np.int64)
-        place, times = np.unique(place, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(times)], ["place", "times"])
+            pairs = np.unique(np.concatenate([pairs, *(_unpacked(cell.as_py()) for cell in batch.column("pairs"))]))
+        place, times = np.unique(pairs >> H.U(bits), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64)), pa.array(times)], ["place", "times"])
 
     rows = (texts.select("text").mapInArrow(distinct, "task int, pairs binary").repartitionById(tasks, "task")
             .mapInArrow(count, "place long, times long").groupBy("place").agg(F.sum("times").alias("times")).toArrow())
@@ -206,14 +217,15 @@ class Counts:
             begun = np.maximum(np.bincount(self.previous, times, size), 1)
             left = np.bincount(self.previous, less, size) / begun
             left[left == 0] = 1  # nothing was seen after this word
-            pair.append(np.log((times - less) / begun[self.previous] + left[self.previous] * single[self.word]))
+            after = (times - less) / begun[self.previous] + left[self.previous] * single[self.word]
+            pair.append(np.log(after).astype(np.float32))
             alone.append(np.log(single))
             weight.append(np.log(left))
             unknown.append(np.log(rest))
         keys = _pairs(self.words[self.previous], self.words[self.word])
         order = np.argsort(keys)
         return Model(self.words, *((x[0] - x[1]).astype(np.float32) for x in (alone, weight)), float(unknown[0] - unknown[1]),
-                     keys[order], (pair[0] - pair[1])[order].astype(np.float32))
+                     keys[order], (pair[0] - pair[1])[order])
 
 
 def counts(texts: DataFrame, sample: DataFrame) -> Counts:
@@ -223,9 +235,11 @@ def counts(texts: DataFrame, sample: DataFrame) -> Counts:
     previous, word = (rows[c].to_numpy().view(np.uint64) for c in ("previous", "word"))
     words = np.union1d(np.append(previous, START), word)
     both = np.searchsorted(words, previous) * len(words) + np.searchsorted(words, word)
+    del previous, word
     both, place = np.unique(both, return_inverse=True)
     times = np.zeros((2 * FOLDS, len(both)), np.int32)
     times[rows["part"].to_numpy(), place] = rows["times"].to_numpy()
+    del rows, place
     shared = followed(texts, words) + 1e-3  # the start of a text follows nothing
     return Counts(words, both // len(words), both % len(words), times, shared[:-1] / shared.sum())
 
@@ -282,7 +296,7 @@ def scorer(documents: DataFrame, labels: DataFrame, sample: int = 5_000) -> Scor
     # The sample has at most 2 * sample rows of two numbers.
     so_far = Window.partitionBy("toxic").orderBy(order, "id").rowsBetween(Window.unboundedPreceding, 0)
     learnt = (texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-              .where(F.octet_length("text") <= SAMPLE_BYTES // 16)
+              .where(F.octet_length("text") <= SAMPLE_BYTES // 8)
               .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far)).where(F.col("bytes") <= SAMPLE_BYTES)
               .repartition(spark.sparkContext.defaultParallelism, "id")
               .select("text", "toxic", F.pmod(F.xxhash64("id", F.lit(9)), F.lit(FOLDS)).cast("int").alias("fold")).checkpoint())

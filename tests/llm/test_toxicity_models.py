@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from math import log
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -29,10 +30,16 @@ def discount(counts):
     return lambda c: rates[min(c, 3) - 1] if c else 0.0
 
 
-def plain(texts, corpus):
-    """Probabilities of a word after another one, and alone."""
+def corpus_pairs(corpus, listed):
+    """How many different words each word follows; all that aren't listed are one."""
+    seen = {tuple(w if w in listed or w == "<start>" else "<other>" for w in p) for t in corpus for p in pairs(t)}
+    return Counter(w for _, w in seen)
+
+
+def plain(texts, corpus, listed):
+    """Probabilities of a word after another one, and alone; the corpus has one word for all that aren't listed."""
     times = Counter(p for t in texts for p in pairs(t))
-    follows, everywhere = Counter(w for _, w in times), Counter(w for _, w in {p for t in corpus for p in pairs(t)})
+    follows, everywhere = Counter(w for _, w in times), corpus_pairs(corpus, listed)
     begun = defaultdict(list)
     for (v, _), n in times.items():
         begun[v].append(n)
@@ -40,7 +47,7 @@ def plain(texts, corpus):
     kinds = sum(follows.values())
 
     def alone(w):
-        shared = everywhere[w] / sum(everywhere.values())
+        shared = everywhere[w if w in listed else "<other>"] / sum(everywhere.values())
         return (follows[w] - by_word(follows[w]) + sum(map(by_word, follows.values())) * shared) / kinds
 
     def after(v, w):
@@ -60,7 +67,8 @@ def test_models_equal_plain_version(spark, without):
                             spark.createDataFrame(sample, "text string, toxic int, fold int")).model(without)
     (piece,) = H.pieces(pa.array(corpus))
     got = list(zip(*model.likelihoods(H.words(piece, lower=True))))
-    models = [plain([t for t, y, fold in sample if y == toxic and fold != without], corpus) for toxic in (1, 0)]
+    listed = {w for t, _ in SAMPLE for _, w in pairs(t)}
+    models = [plain([t for t, y, fold in sample if y == toxic and fold != without], corpus, listed) for toxic in (1, 0)]
     want = [tuple(log(a) - log(b) for a, b in ((models[0][0](v, w), models[1][0](v, w)), (models[0][1](w), models[1][1](w))))
             for t in corpus for v, w in pairs(t)]
     assert len(got) == len(want)
@@ -69,12 +77,12 @@ def test_models_equal_plain_version(spark, without):
 
 
 def test_words_that_others_follow(spark):
-    texts = ["a b a b c", "b c", "c", None, "", "x y z x"]
-    words = sorted(int(h) for h in H.words(next(H.pieces(pa.array(["a b c"])))).hashes)
-    got = toxicity.followed(spark.createDataFrame([(t,) for t in texts * 3], "text string").repartition(4), H.np.array(words, H.U))
-    distinct = {p for t in texts for p in pairs(t)}
+    texts = ["a b a b c", "b c", "c", None, "", "x y z x", "x a y a"]
     name = {int(H.words(next(H.pieces(pa.array([w])))).hashes[0]): w for w in "abc"}
-    assert list(got) == [sum(w == name[h] for _, w in distinct) for h in words] + [sum(w not in "abc" for _, w in distinct)]
+    words = [int(toxicity.START), *sorted(name)]
+    got = toxicity.followed(spark.createDataFrame([(t,) for t in texts * 3], "text string").repartition(4), np.array(words, np.uint64))
+    want = corpus_pairs(texts, "abc")
+    assert list(got) == [0, *(want[name[h]] for h in words[1:]), want["<other>"]]
 
 
 def test_rare_and_long_texts(spark):
