@@ -12,6 +12,7 @@ from cartwheel.functions.parsing import LOAD_TS, parse_event_time, parse_money
 from cartwheel.operators import clicks, facts, quality
 from cartwheel.operators.asof import asof_join
 from cartwheel.operators.dml import diff_snapshots
+from cartwheel.operators.recommend import best_partners
 from cartwheel.operators.visits import visit_starts
 from cartwheel.plans.base import Curated
 from cartwheel.schemas import CLICK_EVENT, ORDER_SNAPSHOT, USER_SNAPSHOT
@@ -188,3 +189,26 @@ def test_visits_match_brute_force(spark):
             want[i] = start.astimezone(UTC).replace(tzinfo=None)
             prev = t
     assert got == want
+
+
+def test_best_partners_match_all_sums(spark):
+    # Two products go with all others and most users have them; ties, zeros and users with few candidates occur.
+    rng = random.Random(3)
+    products = [f"p{i:02d}" for i in range(60)]
+    points = {}
+    for a in products:
+        for b in products:
+            if a != b and (a in ("p00", "p01") or rng.random() < 0.04):
+                points[a, b] = rng.choice([0, 1, 2, 3, 40]) if a in ("p00", "p01") else rng.choice([1, 5, 60, 90])
+    owned = {f"u{i}": {p for p in ("p00", "p01") if rng.random() < 0.7} | set(rng.sample(products, rng.randint(0, 4))) for i in range(80)}
+    expected = set()
+    for user, has in owned.items():
+        sums = {}
+        for (a, b), n in points.items():
+            if a in has and b not in has:
+                sums[b] = sums.get(b, 0) + n
+        expected |= {(user, b, sums[b], i) for i, b in enumerate(sorted(sums, key=lambda b: (-sums[b], b))[:5], 1)}
+    got = best_partners(spark.createDataFrame([(u, p) for u, has in owned.items() for p in has], "user_id string, has string"),
+                        spark.createDataFrame([(*k, n) for k, n in points.items()], "has string, product_id string, points long"),
+                        5, popular=10)
+    assert {tuple(r) for r in got.select("user_id", "product_id", "score", "rank").collect()} == expected
