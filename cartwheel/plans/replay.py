@@ -37,12 +37,14 @@ from cartwheel.operators import scd2
 from cartwheel.operators.changes import as_inserts, checked_ops, latest_by_key
 from cartwheel.operators.facts import FACT_COLUMNS, user_attributes
 from cartwheel.schemas import FACT_ORDERS, ORDER_COLUMNS, USER_COLUMNS, USER_SNAPSHOT, USERS_HISTORY
-from cartwheel.session import ensure_utc, work_dir
+from cartwheel.session import checkpoint_root, ensure_utc, work_dir
 from cartwheel.sources.tables import Tables
 
 # The days replayed: the span of the change logs.
 FIRST_DAY = date(2026, 5, 1)
 LAST_DAY = date(2026, 6, 30)
+#: Keys of a day that may be sent to every task.
+SENT_KEYS = 1_000_000
 
 USER_FIGURES = StructType([StructField(name, LongType()) for name in ("versions", "open_versions", "users")])
 FACT_FIGURES = StructType([
@@ -130,6 +132,18 @@ def _batch(snapshot: DataFrame, changes: DataFrame, day: date | None) -> DataFra
     return changes.where((F.col("change_ts") >= F.lit(start)) & (F.col("change_ts") < F.lit(start + timedelta(days=1))))
 
 
+def rows_of(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Stored rows that have one of the keys.
+
+    A day's keys are few next to all rows stored before, so they are sent to where
+    those rows are read. Only the rows found go on. Many keys, such as those of the
+    full load, are joined as Spark sees fit.
+    """
+    checkpoint_root(keys.sparkSession)
+    keys = keys.select(key).distinct().checkpoint()
+    return stored.join(F.broadcast(keys) if keys.count() <= SENT_KEYS else keys, key, "left_semi")
+
+
 # User history --------------------------------------------------------------
 
 def newest_versions(rows: DataFrame) -> DataFrame:
@@ -154,7 +168,7 @@ def changed_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """
     columns = ["op", *USER_COLUMNS, "change_seq", "change_ts"]
     batch = checked_ops(batch.select(*columns)).dropDuplicates(["user_id", "change_seq"])
-    known = newest_versions(stored.join(batch.select("user_id").distinct(), "user_id", "left_semi"))
+    known = newest_versions(rows_of(stored, batch, "user_id"))
     entries = scd2.history_entries(known).select(*columns, F.lit(False).alias("is_new"))
     linked = scd2.build_history(entries.unionByName(batch.withColumn("is_new", F.lit(True))),
                                 values=(*scd2.USER_VALUES, "is_new"))
@@ -203,8 +217,8 @@ def changed_orders(stored: DataFrame, batch: DataFrame, changed_users: DataFrame
     fresh = fresh.withColumn("total_amount", parse_money("total_amount"))
     values = [c for c in fresh.columns if c != "order_id"]
     ids = fresh.select("order_id").unionByName(
-        stored.join(changed_users, "user_id", "left_semi").select("order_id")).distinct()
-    before = latest_by_key(stored.join(ids, "order_id", "left_semi").select("order_id", *values, "written"),
+        rows_of(stored, changed_users, "user_id").select("order_id"))
+    before = latest_by_key(rows_of(stored, ids, "order_id").select("order_id", *values, "written"),
                            "order_id", "written")
     both = before.select("order_id", F.struct(*values).alias("old")).join(
         fresh.select("order_id", F.struct(*values).alias("new")), "order_id", "full")
@@ -241,7 +255,7 @@ def replay_order_facts(spark: SparkSession, root: str, warehouse: str,
             checked_ops(user_batch.select("op", *USER_COLUMNS, "change_seq")), "user_id"), folder)
         orders = changed_orders(facts.read(finished), _batch(raw.order_snapshot, raw.order_changes, day),
                                 changed.select("user_id"))
-        needed = users.read([*finished, folder]).join(orders.select("user_id"), "user_id", "left_semi")
+        needed = rows_of(users.read([*finished, folder]), orders, "user_id")
         current = latest_by_key(needed, "user_id").where(F.col("op") != "D")
         rows = orders.join(user_attributes(current), "user_id", "left").withColumn("written", F.lit(day).cast("date"))
         return tuple(facts.write(rows, folder).agg(

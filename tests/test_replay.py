@@ -68,3 +68,17 @@ def test_order_facts_after_a_stop_equal_the_build(spark, scratch, monkeypatch, w
         assert_same_bag(spark_rows(replay.order_facts_after(spark, scratch, day)), spark_rows(want))
         done = F.when(F.col("order_status") == "completed", F.col("total_amount"))
         assert tuple(rows[day])[1:] == tuple(want.agg(F.count("*"), F.sum(done)).first())
+
+
+def test_a_day_leaves_stored_rows_where_they_are(spark):
+    raw = Tables(spark, tables("sf0.01"))
+    stored = spark.createDataFrame([], replay.VERSION_ROWS)
+    day = raw.user_changes.where(F.to_date("change_ts") == F.lit(LAST))
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")  # stored tables are larger than what Spark sends by itself
+    try:
+        plan = replay.rows_of(stored.union(stored), day, "user_id")._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(size, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
