@@ -74,3 +74,12 @@ def test_pseudonyms_need_a_secret(spark, tmp_path):
         assert "1999-12-25" not in queries.pseudonyms(spark, str(tmp_path)).first().text
     finally:
         spark.conf.unset(queries.SECRET)
+
+
+def test_pages_with_an_article_are_compared_too(spark):
+    notice = "get the best of our stories by mail every single morning"
+    quote = story(98, 12)
+    pages = [f"<div>{notice}</div><article><p>{story(n)}</p><p>{quote}</p><div>{notice}</div><div>{story(n + 10)}</div></article>"
+             for n in range(3)]
+    expected = [f"{story(n)}\n{quote}\n{story(n + 10)}" for n in range(3)]
+    assert texts_of(spark, [*pages, f"<div>{notice}</div><div>{story(3)}</div>"]) == [*expected, story(3)]
