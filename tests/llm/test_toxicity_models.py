@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 from math import log
 
@@ -11,6 +12,7 @@ import pytest
 
 from cartwheel.llm import hashing as H
 from cartwheel.llm import toxicity
+from cartwheel.session import return_memory
 
 # Made-up texts; "rude" and "vile" stand in for insults.
 SAMPLE = [("you rude vile thing", 1), ("rude rude a thing", 1), ("vile thing and vile thing", 1), ("the rude cat", 1), ("", 1),
@@ -91,3 +93,15 @@ def test_rare_and_long_texts(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, toxic int")
     got = toxicity.scored(docs, labels).collect()
     assert len(got) == 4 and all(0 <= r.score <= 1 for r in got)
+
+
+def test_freed_memory_goes_back():
+    def held() -> int:
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    blocks = [bytes([1]) * 100_000 for _ in range(2_000)]
+    full = held()
+    blocks = blocks[::50]  # what is left keeps the heap from shrinking by itself
+    return_memory()
+    assert full - held() > 150_000_000 and len(blocks) == 40
