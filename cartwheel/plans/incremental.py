@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.parsing import parse_event_time
 from cartwheel.operators import clicks, facts, scd2
-from cartwheel.operators.changes import checked_ops, distinct_changes, latest_by_key
+from cartwheel.operators.changes import checked_ops, latest_by_key
 from cartwheel.schemas import (
     FACT_ORDERS_TABLE,
     ORDER_COLUMNS,
@@ -64,10 +64,11 @@ def publish_user_batch(table: StoredTable, batch: DataFrame) -> bool:
             return False
         stored = table.read().where(F.col("bucket").isin(buckets)).drop("bucket")
         merged = scd2.apply_changes(stored, fresh, fresh.select("user_id").distinct())
-        table.publish(with_bucket(merged, table), buckets)
-        return True
+        written = table.write(with_bucket(merged, table))
     finally:
         fresh.unpersist()
+    table.switch(written, buckets)
+    return True
 
 
 # Orders --------------------------------------------------------------------
@@ -97,7 +98,7 @@ def upsert_order_batch(state_table: StoredTable, fact_table: StoredTable,
     """
     state = state_table.read()
     batch = checked_ops(batch.select("op", *ORDER_COLUMNS, "change_seq", "change_ts"))
-    # Key sets are used several times: cached for the merge, and released afterwards.
+    # Used several times: cached until both tables are written.
     cached: list[DataFrame] = []
 
     def keep(df: DataFrame) -> DataFrame:
@@ -105,19 +106,19 @@ def upsert_order_batch(state_table: StoredTable, fact_table: StoredTable,
         return df
 
     try:
-        batch_keys = keep(batch.select("order_id").distinct())
-        stored_seq = state.join(batch_keys, "order_id").select(
-            "order_id", F.col("change_seq").alias("_stored"))
-        fresh = keep(distinct_changes(batch).join(stored_seq, "order_id", "left")
-                     .where(F.col("_stored").isNull()
-                            | (F.col("change_seq") > F.col("_stored")))
-                     .drop("_stored"))
-        user_keys = changed_users.select("user_id").distinct()
-        by_user = (state.where(F.col("op") != "D").join(user_keys, "user_id", "left_semi")
-                   .select("order_id"))
-        affected = keep(fresh.select("order_id").unionByName(by_user).distinct())
-        old = keep(state.join(affected, "order_id", "left_semi"))
-        new_state = keep(order_state(old.drop("month").unionByName(fresh)))
+        latest = keep(latest_by_key(batch, "order_id"))
+        user_keys = changed_users.select("user_id").distinct().withColumn("_changed", F.lit(True))
+        # One pass over the state finds the stored orders of the batch and of changed users.
+        found = keep(state.join(latest.select("order_id", F.col("change_seq").alias("_seq")), "order_id", "left")
+                     .join(user_keys, "user_id", "left")
+                     .withColumn("_changed", F.col("_changed").isNotNull() & (F.col("op") != "D"))
+                     .withColumn("_replaced", F.coalesce(F.col("_seq") > F.col("change_seq"), F.lit(False)))
+                     .where(F.col("_changed") | F.col("_seq").isNotNull()))
+        # A merge that stopped may have left an order's old row in another month.
+        applied = found.groupBy("order_id").agg(F.max("_replaced").alias("_replaced")).where(~F.col("_replaced"))
+        fresh = latest.join(applied, "order_id", "left_anti")
+        old = found.where(F.col("_changed") | F.col("_replaced")).select(*latest.columns)
+        new_state = keep(order_state(old.unionByName(fresh)))
         spots = (old.select("order_date").unionByName(new_state.select("order_date"))
                  .select(F.to_date("order_date").alias("day"),
                          F.trunc(F.to_date("order_date"), "month").alias("month"))
@@ -126,19 +127,22 @@ def upsert_order_batch(state_table: StoredTable, fact_table: StoredTable,
         months = list({r.month for r in spots})
         if not days:
             return []
+        affected = new_state.select("order_id")
         kept_state = state.where(in_parts("month", months)).join(affected, "order_id", "left_anti")
         fact = fact_table.read().where(in_parts("day", days)).join(affected, "order_id", "left_anti")
         new_fact = with_day(facts.enrich(
             new_state.where(F.col("op") != "D").select(*ORDER_COLUMNS), current_users),
             "order_date")
-        # Facts first: after a stop in between, the old state still shows the
-        # batch as fresh, and a rerun merges it again with the same result.
-        fact_table.publish(fact.unionByName(new_fact), parts=days)
-        state_table.publish(kept_state.unionByName(new_state), parts=months)
-        return days
+        written_facts = fact_table.write(fact.unionByName(new_fact))
+        written_state = state_table.write(kept_state.unionByName(new_state))
     finally:
         for df in cached:
             df.unpersist()
+    # Facts first: after a stop in between, the old state still shows the
+    # batch as fresh, and a rerun merges it again with the same result.
+    fact_table.switch(written_facts, days)
+    state_table.switch(written_state, months)
+    return days
 
 
 # Sessions ------------------------------------------------------------------

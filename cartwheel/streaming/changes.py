@@ -72,7 +72,8 @@ def init_order_tables(spark: SparkSession, users: StoredTable, state: StoredTabl
                 order_changes=empty)
     current = scd2.current_rows(users.read()).select(*scd2.CURRENT_COLUMNS)
     state.publish(order_state(c.order_log))
-    facts.publish(with_day(enrich(c.latest_orders(), current), "order_date"))
+    orders = state.read().where(F.col("op") != "D").select(*ORDER_FIELDS)
+    facts.publish(with_day(enrich(orders, current), "order_date"))
 
 
 def order_facts_batch(users: StoredTable, state: StoredTable, facts: StoredTable):

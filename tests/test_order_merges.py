@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import scd2
+from cartwheel.operators.facts import enrich
 from cartwheel.plans import jobs, orders
 from cartwheel.plans.base import Curated
 from cartwheel.plans.incremental import fact_table, order_state, order_state_table, upsert_order_batch
@@ -59,6 +60,44 @@ def test_a_merge_stopped_between_writes_runs_again(spark, scratch, monkeypatch,
         assert_same_bag(spark_rows(facts.read().drop("day")), spark_rows(c.fact))
 
 
+def test_a_merge_holds_no_cached_rows_when_partitions_change_over(spark, scratch, monkeypatch):
+    # Made-up orders: 1 moves to another day, 2 is deleted, 3 is delivered again, 4 is new, 5 has a changed user.
+    columns = "op string, order_id string, user_id string, order_date timestamp, total_amount string, order_status string, change_seq long, change_ts timestamp"
+    at = [datetime(2026, 5, day, 12, tzinfo=timezone.utc) for day in range(1, 8)]
+    old = [("I", str(i), "b" if i == 5 else "a", at[i], "1.50", "pending", i, at[0]) for i in (1, 2, 3, 5)]
+    new = [("U", "1", "a", at[6], "2.50", "completed", 11, at[5]), ("D", "2", "a", at[2], "1.50", "pending", 12, at[5]),
+           old[2], ("I", "4", "c", at[4], "4.50", "pending", 14, at[5]), ("U", "4", "a", at[4], "5.50", "pending", 15, at[5])]
+    users = spark.createDataFrame([("a", "Ann", "a@x.test", "active"), ("b", "Bo", "b@x.test", "premium")],
+                                  "user_id string, name string, email string, status string")
+    state, facts = order_state_table(spark, os.path.join(scratch, "state")), fact_table(spark, os.path.join(scratch, "facts"))
+    log = order_state(spark.createDataFrame(old, columns))
+    state.publish(log)
+    facts.publish(with_day(enrich(log, users.withColumn("status", F.lit("active"))), "order_date"))
+    sql, cached = spark.sql, spark.sparkContext._jsc.getPersistentRDDs
+    before, during = cached().size(), []
+
+    def watched(text, *args, **kwargs):
+        if " SET LOCATION " in text:
+            during.append(cached().size())
+        return sql(text, *args, **kwargs)
+
+    monkeypatch.setattr(spark, "sql", watched)
+    days = upsert_order_batch(state, facts, spark.createDataFrame(new, columns), users, users.where("user_id = 'b'").select("user_id"))
+    assert days == [at[i].date() for i in (1, 2, 4, 5, 6)]
+    assert during and set(during) == {before}
+    rows = {(r.order_id, r.day, str(r.total_amount), r.user_status) for r in facts.read().collect()}
+    assert rows == {("1", at[6].date(), "2.50", "active"), ("3", at[3].date(), "1.50", "active"),
+                    ("4", at[4].date(), "5.50", "active"), ("5", at[5].date(), "1.50", "premium")}
+    merged = [("1", "U", 11), ("2", "D", 12), ("3", "I", 3), ("4", "U", 15), ("5", "I", 5)]
+    assert sorted((r.order_id, r.op, r.change_seq) for r in state.read().collect()) == merged
+    # A merge that stopped can leave the old row of an order that moved to another month.
+    left = [("I", "1", "a", datetime(2026, 4, 1, tzinfo=timezone.utc), "1.50", "pending", 1, at[0])]
+    state.append(order_state(spark.createDataFrame(left, columns)))
+    upsert_order_batch(state, facts, spark.createDataFrame(new, columns), users, users.where("false").select("user_id"))
+    assert sorted((r.order_id, r.op, r.change_seq) for r in state.read().collect()) == merged
+    assert {(r.order_id, r.day, str(r.total_amount), r.user_status) for r in facts.read().collect()} == rows
+
+
 def test_deleted_orders_leave_both_tables(spark, scratch):
     c = Curated(spark, tables("odd"))
     kept, items = orders.without_deleted_orders(c, scratch)
